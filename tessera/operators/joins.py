@@ -72,7 +72,7 @@ def outer_key_join(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 
 def any_key_join(left: DataFrame, right: DataFrame, probes: Sequence[tuple[Column, Sequence[str], str]],
                  right_prefix: str = "j_", kind_col: str = "match_kind", none_kind: str = "none",
-                 guard: Column | None = None,
+                 guard: Column | None = None, explode: bool = True,
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left join where a right row pairs when ANY probe finds it; unmatched left rows stay once.
 
@@ -115,6 +115,8 @@ def any_key_join(left: DataFrame, right: DataFrame, probes: Sequence[tuple[Colum
     for s in set_cols[1:]:
         found = F.array_union(found, F.coalesce(F.col(s), empty))
     out = out.withColumn("_found", F.when(F.size(found) > 0, found))
+    if not explode:
+        return out.select(*left.columns, F.col("_found").alias("matches"))
     out = out.withColumn("_j", F.explode_outer("_found"))
     kind = F.lit(none_kind)
     for s, (_p, _k, k) in reversed(list(zip(set_cols, probes))):

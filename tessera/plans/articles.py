@@ -152,7 +152,8 @@ def journals_from_rankings(scimago_rank: DataFrame, jcr_rank: DataFrame) -> Data
     return journal_dimension_frame(conform_scimago_frame(scimago_rank), conform_jcr_frame(jcr_rank))
 
 
-def match_journals(articles: DataFrame, journals: DataFrame, strict: bool = False) -> DataFrame:
+def match_journals(articles: DataFrame, journals: DataFrame, strict: bool = False,
+                   explode: bool = True) -> DataFrame:
     """Pair each article with every journal sharing an ISSN or the name key.
 
     ``match_kind`` is 'issn' when the ISSN finds the journal, else 'name';
@@ -172,7 +173,10 @@ def match_journals(articles: DataFrame, journals: DataFrame, strict: bool = Fals
             (F.col("journal_title_key"), ["journal_title_key"], "name"),
         ],
         guard=guard,
+        explode=explode,
     )
+    if not explode:
+        return matched
     return matched.drop("j_issn_journal", "j_upper_title", "j_issn_1", "j_issn_2", "j_issn_3")
 
 

@@ -132,3 +132,40 @@ FROM (SELECT *, row_number() OVER (PARTITION BY journal_title_key ORDER BY
 ARTICLE_JOURNAL_MATCHES_SQL = ARTICLE_CTES + "SELECT * FROM matches"
 ENRICHED_ARTICLES_SQL = ARTICLE_CTES + "SELECT * FROM enriched"
 ENRICHED_ARTICLES_STRICT_SQL = ARTICLE_CTES + "SELECT * FROM enriched_strict"
+
+JOURNAL_MATCH_COUNTS_SQL = ARTICLE_CTES + """
+SELECT CAST(n AS INTEGER) AS n_journals, count(*) AS articles FROM (
+  SELECT count(*) FILTER (WHERE match_kind <> 'none') AS n FROM matches
+  GROUP BY author, title, keywords, abstract, year, type_publication, doi, issn, isbn, journal, url, source
+) GROUP BY n"""
+
+SOURCE_OVERLAP_SQL = ARTICLE_CTES + """
+SELECT CAST(n AS INTEGER) AS n_sources, count(*) AS pairs FROM (
+  SELECT count(DISTINCT source) AS n FROM corpus GROUP BY title, year
+) GROUP BY n"""
+
+ARTICLES_PER_JOURNAL_YEAR_SQL = ARTICLE_CTES + f"""
+SELECT {name_key('journal')} AS journal_title_key, year, count(*) AS articles,
+       count(*) FILTER (WHERE scimago_value IS NOT NULL OR jcs_value IS NOT NULL) AS scored
+FROM enriched WHERE {name_key('journal')} IS NOT NULL GROUP BY 1, 2"""
+
+UNMATCHED_JOURNAL_NAMES_SQL = ARTICLE_CTES + """
+SELECT journal_title_key, count(*) AS articles, min(journal) AS sample_journal
+FROM matches WHERE match_kind = 'none' AND journal_title_key IS NOT NULL GROUP BY 1"""
+
+SCORE_COVERAGE_BY_SOURCE_SQL = ARTICLE_CTES + """
+SELECT source, count(*) AS articles, count(scimago_value) AS with_scimago, count(jcs_value) AS with_jcs,
+       count(*) FILTER (WHERE scimago_value IS NOT NULL OR jcs_value IS NOT NULL) AS with_any
+FROM enriched GROUP BY source"""
+
+AUTHOR_ARTICLE_COUNTS_SQL = ARTICLE_CTES + f"""
+SELECT name, count(*) AS articles FROM (
+  SELECT DISTINCT _id, {strip_ws('piece')} AS name FROM (
+    SELECT row_number() OVER () AS _id, unnest(string_split(author, ' and ')) AS piece
+    FROM enriched WHERE author IS NOT NULL)
+) WHERE name <> '' GROUP BY name"""
+
+FILTERED_ARTICLES_SQL = ARTICLE_CTES + """
+SELECT * FROM enriched
+WHERE keywords IS NOT NULL AND (regexp_matches(keywords, 'network') OR regexp_matches(keywords, 'stream'))
+  AND year BETWEEN 1995 AND 2024"""
