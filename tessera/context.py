@@ -48,3 +48,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ship_by_value(module) -> None:
+    """Send the functions of ``module`` to executors by value.
+
+    Functions that run inside tasks (Arrow batch parsers, user row
+    functions) are then pickled with their code, so executors need no
+    installed copy of this package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
