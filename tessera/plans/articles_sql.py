@@ -33,8 +33,13 @@ def decimal_text(x: str) -> str:
     return f"CASE WHEN regexp_full_match({s}, '{pattern}') THEN TRY_CAST({s} AS DOUBLE) END"
 
 
-def conformed_select(table: str = "bib_entries") -> str:
+EXPORT_SOURCES = {"acm": "acm", "ieee": "ieee", "science_direct": "science direct"}
+
+
+def conformed_select(table: str = "bib_entries", sources: dict[str, str] = EXPORT_SOURCES) -> str:
     b = blank_null
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in sources.items())
+    codes = ", ".join(f"'{k}'" for k in sources)
     return f"""
     SELECT {b('author')} AS author, {b('title')} AS title, {b('keywords')} AS keywords,
            {b('abstract')} AS abstract, {int_text('year')} AS year,
@@ -44,9 +49,8 @@ def conformed_select(table: str = "bib_entries") -> str:
            CASE WHEN publisher <> 'ieee' THEN {b('isbn')} END AS isbn,
            {b('journal')} AS journal,
            CASE WHEN publisher <> 'ieee' THEN {b('url')} END AS url,
-           CASE publisher WHEN 'acm' THEN 'acm' WHEN 'ieee' THEN 'ieee'
-                          WHEN 'science_direct' THEN 'science direct' END AS source
-    FROM {table} WHERE publisher IN ('acm', 'ieee', 'science_direct')"""
+           CASE publisher {cases} END AS source
+    FROM {table} WHERE publisher IN ({codes})"""
 
 
 _SCIMAGO = f"""
