@@ -173,3 +173,8 @@ FILTERED_ARTICLES_SQL = ARTICLE_CTES + """
 SELECT * FROM enriched
 WHERE keywords IS NOT NULL AND (regexp_matches(keywords, 'network') OR regexp_matches(keywords, 'stream'))
   AND year BETWEEN 1995 AND 2024"""
+
+EXPORT_CSV_SQL = ARTICLE_CTES + "SELECT " + ", ".join(
+    f"nullif(regexp_replace({c}, '[\\n\\r\\t]+', ' ', 'g'), '') AS {c}"
+    if c not in ("year", "scimago_value", "jcs_value") else c
+    for c in _ENRICHED_COLS.split(", ")) + " FROM enriched"

@@ -13,10 +13,10 @@ def folder_scan(spark: SparkSession, folder: str, name_glob: str | None = None)
     Each file is read whole as UTF-8 text, one file per row; Spark spreads
     the files over tasks. Subfolders are not entered.
     """
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "false")
+    reader = spark.read.option("recursiveFileLookup", "false")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    df = reader.text(folder)
+    df = reader.text(folder, wholetext=True)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.octet_length("value").cast("bigint").alias("size_bytes"),
