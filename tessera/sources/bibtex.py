@@ -200,8 +200,9 @@ def scan_bibtex(files: DataFrame, id_col: str = "file_id", name_col: str = "file
 
     Files are hash-partitioned by id so parsing spreads over all tasks even
     when the file table arrives in a few large splits; each file is parsed
-    whole by one task. Arrow batches are kept small because a file's text
-    may be large.
+    whole by one task. Very large files call for a smaller
+    ``spark.sql.execution.arrow.maxRecordsPerBatch``, since a batch holds
+    whole file texts.
     """
     ship_by_value(sys.modules[__name__])
     n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
