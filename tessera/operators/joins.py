@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that is broadcast to every task. Above it, joins
 # shuffle both sides and rely on adaptive execution to split skewed partitions.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Prefix of stand-in join keys for rows that must match nothing (no lookup key
+# starts with a NUL character), and how many partitions such rows spread over.
+_NO_MATCH = "\u0000"
+_NULL_SPREAD = 4096
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
@@ -89,6 +93,9 @@ def any_key_join(left: DataFrame, right: DataFrame, probes: Sequence[tuple[Colum
     side joins each lookup on equality, and the found sets are merged and
     exploded. The left side is scanned once and never shuffled when the
     lookups are broadcast; they are broadcast only below a checked row count.
+    Above it the joins shuffle; rows without a probe value are then spread
+    over many partitions instead of sharing one, and adaptive execution
+    splits partitions of hot keys.
     """
     rcols = right.columns
     row = F.struct(*[F.col(c) for c in rcols])
@@ -107,6 +114,11 @@ def any_key_join(left: DataFrame, right: DataFrame, probes: Sequence[tuple[Colum
         if small:
             lookup = F.broadcast(lookup)
         probe_value = probe if guard is None else F.when(guard, probe)
+        if not small:
+            # Shuffled join: a missing probe would send every such row to one
+            # partition. Give it a spread-out key that no lookup key can equal.
+            probe_value = F.coalesce(F.nullif(probe_value, F.lit("")), F.concat(
+                F.lit(_NO_MATCH), (F.monotonically_increasing_id() % F.lit(_NULL_SPREAD)).cast("string")))
         out = out.withColumn(key_col, probe_value).join(lookup, key_col, "left").drop(key_col)
         set_cols.append(set_col)
 
