@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is broadcast to every task. Above it, joins
 # shuffle both sides and rely on adaptive execution to split skewed partitions.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 # Prefix of stand-in join keys for rows that must match nothing (no lookup key
 # starts with a NUL character), and how many partitions such rows spread over.
 _NO_MATCH = "\u0000"
