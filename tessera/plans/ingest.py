@@ -1,6 +1,6 @@
 """Ingestion of stored BibTeX files: entry scan, parse-error report, field
 columns, the whole enrichment from raw exports, upload standardisation,
-duplicate-file detection and word counts.
+duplicate-file detection, upload duplicates and word counts.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import read_table, run_dir
-from tessera.functions import doi_normalize, int_text, issn_normalize
+from tessera.functions import doi_normalize, int_text, issn_normalize, name_key
 from tessera.plans import articles as A
 from tessera.sources.bibtex import entries_to_columns as fields_to_columns
 from tessera.sources.bibtex import scan_bibtex
@@ -168,3 +168,30 @@ def top_words(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent tokens, ties by word ascending; returned in that order."""
     counts = file_word_counts(_files(spark, tables_dir))
     return counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(n)
+
+
+def upload_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded entries that repeat an enriched article, by DOI or by (title key, year).
+
+    Per upload entry with at least one match: how many enriched articles
+    share its DOI (prefix removed, lower case, non-empty) and how many share
+    its title name key and year (both present). The enriched side is first
+    reduced to one row per key with partial counts, so a key shared by many
+    articles costs one row in the join.
+    """
+    entries = read_table(spark, tables_dir, "bib_entries").where(F.col("publisher") == "upload")
+    enriched = A.enriched_articles_frame(spark, tables_dir)
+    doi_key = F.lower(doi_normalize(F.col("doi")))
+    ups = entries.select("entry_id", "title", int_text("year").alias("year"), "doi",
+                         doi_key.alias("_doi"), name_key("title").alias("_tkey")).distinct()
+    by_doi = (enriched.select(doi_key.alias("_doi")).where(F.col("_doi").isNotNull() & (F.col("_doi") != ""))
+              .groupBy("_doi").agg(F.count(F.lit(1)).alias("by_doi")))
+    by_title = (enriched.select(name_key("title").alias("_tkey"), "year")
+                .where(F.col("_tkey").isNotNull() & F.col("year").isNotNull())
+                .groupBy("_tkey", "year").agg(F.count(F.lit(1)).alias("by_title_year")))
+    out = ups.join(by_doi, "_doi", "left").join(by_title, ["_tkey", "year"], "left")
+    return out.select(
+        "entry_id", "title", "year", "doi",
+        F.coalesce(F.col("by_doi"), F.lit(0)).alias("by_doi"),
+        F.coalesce(F.col("by_title_year"), F.lit(0)).alias("by_title_year"),
+    ).where((F.col("by_doi") > 0) | (F.col("by_title_year") > 0))

@@ -59,6 +59,7 @@ CASES = [
     (ingest.duplicate_files, ingest_sql.DUPLICATE_FILES_SQL),
     (ingest.word_count, ingest_sql.WORD_COUNT_SQL),
     (ingest.top_words, ingest_sql.TOP_WORDS_SQL),
+    (ingest.upload_duplicates, ingest_sql.UPLOAD_DUPLICATES_SQL),
     (search.flatten_ieee_pages, search_sql.FLATTEN_IEEE_PAGES_SQL),
     (search.flatten_sd_pages, search_sql.FLATTEN_SD_PAGES_SQL),
     (search.paged_feed_errors, search_sql.PAGED_FEED_ERRORS_SQL),
