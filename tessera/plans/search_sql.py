@@ -116,3 +116,16 @@ SELECT request_id, metadata_id,
        coalesce(metadata_id IN (SELECT metadata_id FROM search_log WHERE metadata_id IS NOT NULL), false)
          AS is_logged
 FROM search_requests"""
+
+SEARCH_TERM_POPULARITY_SQL = """
+WITH items AS (
+  SELECT 'ieee' AS feed, list_distinct(list_filter(list_transform(string_split(iee_api_query_terms, ','),
+           lambda t: trim(t, ' ')), lambda t: t <> '')) AS terms, ieee_api_total AS results, database_total AS db
+  FROM search_log WHERE iee_api_query_terms IS NOT NULL
+  UNION ALL
+  SELECT 'science_direct', list_distinct(list_filter(list_transform(string_split(science_direct_query_terms, ','),
+           lambda t: trim(t, ' ')), lambda t: t <> '')), science_direct_api, database_total
+  FROM search_log WHERE science_direct_query_terms IS NOT NULL)
+SELECT feed, term, count(*) AS searches, CAST(sum(results) AS BIGINT) AS feed_results,
+       CAST(sum(db) AS BIGINT) AS database_results
+FROM (SELECT feed, unnest(terms) AS term, results, db FROM items) GROUP BY feed, term"""

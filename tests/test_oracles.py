@@ -67,6 +67,7 @@ CASES = [
     (search.article_search, search_sql.ARTICLE_SEARCH_SQL),
     (search.federated_search, search_sql.FEDERATED_SEARCH_SQL),
     (search.logged_request_split, search_sql.LOGGED_REQUEST_SPLIT_SQL),
+    (search.search_term_popularity, search_sql.SEARCH_TERM_POPULARITY_SQL),
     (exports.export_json_lines, articles_sql.ENRICHED_ARTICLES_SQL),
     (exports.export_json_array, articles_sql.ENRICHED_ARTICLES_SQL),
     (exports.export_csv, articles_sql.EXPORT_CSV_SQL),
