@@ -115,11 +115,15 @@ def append_uploads(upload_files: DataFrame, uploads_table: str) -> tuple[DataFra
 
 
 def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the stored upload files into a fresh uploads table and return the appended rows."""
+    """Ingest the stored upload files into a fresh uploads table and return the appended rows.
+
+    Files not named *.bib are rejected whole and listed in a report beside the table.
+    """
     uploads = _files(spark, tables_dir).where(F.col("publisher") == "upload")
-    table = f"{run_dir(spark, 'uploads')}/uploads"
-    append_uploads(uploads, table)
-    return spark.read.parquet(table)
+    folder = run_dir(spark, "uploads")
+    _, rejected = append_uploads(uploads, f"{folder}/uploads")
+    rejected.write.mode("overwrite").parquet(f"{folder}/rejected_files")
+    return spark.read.parquet(f"{folder}/uploads")
 
 
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
