@@ -10,18 +10,26 @@ def folder_scan(spark: SparkSession, folder: str, name_glob: str | None = None)
     """Regular files directly in ``folder`` (optionally matching a name glob) as
     (file_name, size_bytes, content).
 
-    Each file is read whole as UTF-8 text, one file per row; Spark spreads
-    the files over tasks. Subfolders are not entered.
+    Contents are read as whole files, one file per row, by Spark's binary file
+    source and decoded as UTF-8 on the executors. Spark reads nothing for a
+    zero-length file, so the file index's own listing (names only, the same
+    listing Spark keeps on the driver to plan the scan) is joined back to
+    report empty files with size 0. Subfolders are not entered.
     """
-    reader = spark.read.option("recursiveFileLookup", "false")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "false")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    df = reader.text(folder, wholetext=True)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.octet_length("value").cast("bigint").alias("size_bytes"),
-        F.col("value").alias("content"),
-    )
+    files = reader.load(folder)
+    listed = spark.createDataFrame([(p.rstrip("/").rsplit("/", 1)[-1],) for p in files.inputFiles()],
+                                   "_name string")
+    read = files.select(F.col("_metadata.file_name").alias("_name"), F.col("length").alias("size_bytes"),
+                        F.decode(F.col("content"), "UTF-8").alias("content"))
+    out = listed.join(read, "_name", "left")
+    # Names are URI-encoded; a literal '+' must survive the decoding.
+    name = F.url_decode(F.replace(F.col("_name"), F.lit("+"), F.lit("%2B")))
+    return out.select(name.alias("file_name"),
+                      F.coalesce(F.col("size_bytes"), F.lit(0)).cast("bigint").alias("size_bytes"),
+                      F.coalesce(F.col("content"), F.lit("")).alias("content"))
 
 
 def csv_scan(spark: SparkSession, path: str, sep: str = ";", header: bool = True) -> DataFrame:
