@@ -28,3 +28,41 @@ def test_declared_text_columns_keep_leading_zeros(spark, tmp_path):
     rows = csv_scan_declared(spark, str(path), "code string, name string, manager string, kind string").collect()
     assert [tuple(r) for r in rows] == [("000123", "Ana", None, "x"), ("045", "  Rui ", "M", None)]
     assert os.path.exists(path)
+
+
+def test_text_lines_round_trip(spark, tmp_path):
+    from tessera.sinks.files import write_text_lines
+    from tessera.sources.files import text_scan
+
+    counts = spark.createDataFrame([("a", 2), ("", 1), ("Ção", 3)], "word string, count bigint")
+    path = str(tmp_path / "counts")
+    write_text_lines(counts, path, "%s\t%d", "word", "count")
+    assert sorted(r.value for r in text_scan(spark, path).collect()) == ["\t1", "a\t2", "Ção\t3"]
+
+
+def test_headed_csv_keeps_text(spark, tmp_path):
+    from tessera.sources.files import csv_scan
+
+    path = tmp_path / "rank.csv"
+    path.write_text('Full Journal Title;Journal Impact Factor\n"MAPS; AND RIVERS";3,0\nCloud Notes;Not Available\n',
+                    encoding="utf-8")
+    df = csv_scan(spark, str(path))
+    assert df.columns == ["Full Journal Title", "Journal Impact Factor"]
+    assert [tuple(r) for r in df.collect()] == [("MAPS; AND RIVERS", "3,0"), ("Cloud Notes", "Not Available")]
+
+
+def test_publish_messages_to_text(spark, tmp_path):
+    import json
+
+    from tessera.plans.transactions import flag_transactions_batch
+    from tessera.streaming.transactions import publish_messages
+
+    from .conftest import data_dir
+
+    flagged = flag_transactions_batch(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "topic")
+    publish_messages(flagged, path=path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert len(lines) == flagged.count()
+    first = json.loads(lines[0])
+    assert set(first) == set(flagged.columns) - {"kafka_partition", "msg_offset"}
