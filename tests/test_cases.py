@@ -144,6 +144,7 @@ def test_transaction_flags(spark):
         message(id="6", user_id="cliente-7", operation_type="Saque", account_balance=1, operation_value="2,50"),
         message(id="7", user_id=99, operation_type="saque", account_balance=1, operation_value=5),
         '{"id": "8", "user_id": 1, "operation_ty',
+        '{"id": true, "user_id": {"n": 1}, "agence": [1], "operation_type": "Saque", "date": 20240101}',
     ]
     rows = [(0, i, dt.datetime(2024, 1, 1), v) for i, v in enumerate(msgs)]
     m = spark.createDataFrame(rows, "kafka_partition int, msg_offset bigint, kafka_ts timestamp_ntz, value string")
@@ -151,11 +152,14 @@ def test_transaction_flags(spark):
                                  "id bigint, name string, age int, account_manager string, account_number bigint, "
                                  "account_type string, score int")
     got = {r.msg_offset: (r.transaction_id, r.status, r.name) for r in T.flag_messages(m, cust).collect()}
-    assert [got[i][1] for i in range(8)] == ["active", "blocked", "blocked", "active", "active", "active",
-                                             "active", "active"]
+    assert [got[i][1] for i in range(9)] == ["active", "blocked", "blocked", "active", "active", "active",
+                                             "active", "active", "active"]
     assert got[0] == ("1", "active", "Ana")
     assert got[5] == ("6", "active", None) and got[6] == ("7", "active", None)
     assert got[7] == (None, "active", None)
+    odd = T.decode_messages(m).where(F.col("msg_offset") == 8).first()
+    assert (odd.transaction_id, odd.user_id, odd.agence, odd.operation_type, odd.date) == (
+        None, None, None, "Saque", "20240101")
 
 
 def test_payment_schedule_case(spark):
