@@ -60,3 +60,18 @@ def ship_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def spread_narrow_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute a scan that arrives in fewer splits than the cluster has cores.
+
+    A table stored as one small file arrives as a single split, so row-heavy
+    work on it (JSON decoding, regex cleaning) would run in one task. Such a
+    scan is spread round-robin over ``min_partitions`` (default: the
+    session's parallelism). A scan that is already wide is returned as is, so
+    large inputs never pay for the extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

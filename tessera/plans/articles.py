@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.context import read_table, shared_dir
+from tessera.context import read_table, shared_dir, spread_narrow_input
 from tessera.functions import (
     blank_to_null,
     decimal_text,
@@ -234,7 +234,7 @@ def output_path(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        read_table(spark, tables_dir, "bib_entries"),
+        spread_narrow_input(read_table(spark, tables_dir, "bib_entries")),
         read_table(spark, tables_dir, "scimago_rank"),
         read_table(spark, tables_dir, "jcr_rank"),
     )
