@@ -94,6 +94,26 @@ def corpus_from_entries(entries: DataFrame) -> DataFrame:
     return with_journal_key(conform_entries(entries).distinct())
 
 
+# Header names of the ranking CSV exports and the table columns they fill.
+SCIMAGO_CSV_COLUMNS = {"Sourceid": "sourceid", "Rank": "rank_pos", "Title": "title", "Type": "journal_type",
+                       "Issn": "issn", "SJR": "sjr", "H index": "h_index", "Country": "country"}
+JCR_CSV_COLUMNS = {"Rank": "rank_pos", "Full Journal Title": "full_journal_title", "Total Cites": "total_cites",
+                   "Journal Impact Factor": "journal_impact_factor", "Eigenfactor Score": "eigenfactor_score"}
+
+
+def read_ranking_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """A ';'-separated ranking export with a header, as a table with the ranking's column names.
+
+    Every value is read as text (scores keep their decimal commas for the
+    conform step); header names missing from a file give NULL columns.
+    """
+    from tessera.sources.files import csv_scan
+
+    raw = csv_scan(spark, path, sep=";", header=True)
+    return raw.select(*[(F.col(f"`{h}`") if h in raw.columns else F.lit(None).cast("string")).alias(c)
+                        for h, c in columns.items()])
+
+
 def conform_scimago_frame(rank: DataFrame) -> DataFrame:
     """SCImago rows reduced to title, numeric score, name key and up to three ISSNs."""
     issn_list = F.replace(F.col("issn"), F.lit(" "), F.lit(""))

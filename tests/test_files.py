@@ -66,3 +66,25 @@ def test_publish_messages_to_text(spark, tmp_path):
     assert len(lines) == flagged.count()
     first = json.loads(lines[0])
     assert set(first) == set(flagged.columns) - {"kafka_partition", "msg_offset"}
+
+
+def test_rankings_from_csv_exports(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tessera.plans import articles as A
+
+    from .conftest import data_dir, normalise
+
+    folder = data_dir("sf0.001")
+    scimago = spark.read.parquet(f"{folder}/scimago_rank.parquet")
+    jcr = spark.read.parquet(f"{folder}/jcr_rank.parquet")
+    for table, columns, name in ((scimago, A.SCIMAGO_CSV_COLUMNS, "scimago"), (jcr, A.JCR_CSV_COLUMNS, "jcr")):
+        renamed = table.select(*[F.col(c).cast("string").alias(h) for h, c in columns.items()])
+        renamed.write.option("sep", ";").option("header", "true").option("emptyValue", "") \
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
+            .csv(str(tmp_path / name))
+    s_csv = A.read_ranking_csv(spark, str(tmp_path / "scimago"), A.SCIMAGO_CSV_COLUMNS)
+    j_csv = A.read_ranking_csv(spark, str(tmp_path / "jcr"), A.JCR_CSV_COLUMNS)
+    got = A.conform_scimago_frame(s_csv.withColumn("sourceid", F.col("sourceid").cast("bigint")))
+    assert normalise(got.collect()) == normalise(A.conform_scimago_frame(scimago).collect())
+    assert normalise(A.conform_jcr_frame(j_csv).collect()) == normalise(A.conform_jcr_frame(jcr).collect())
