@@ -199,3 +199,29 @@ def upload_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("by_doi"), F.lit(0)).alias("by_doi"),
         F.coalesce(F.col("by_title_year"), F.lit(0)).alias("by_title_year"),
     ).where((F.col("by_doi") > 0) | (F.col("by_title_year") > 0))
+
+
+def files_from_folders(spark: SparkSession, root: str, publishers: list[str] = EXPORT_PUBLISHERS) -> DataFrame:
+    """The '*.bib' files of one sub-folder per publisher under ``root`` as a file table.
+
+    File ids are hashes of (publisher, file name), so they are the same on
+    every run and every task retry.
+    """
+    from tessera.sources.files import folder_scan
+
+    parts = [folder_scan(spark, f"{root.rstrip('/')}/{p}", "*.bib").withColumn("publisher", F.lit(p))
+             for p in publishers]
+    files = parts[0]
+    for p in parts[1:]:
+        files = files.unionByName(p)
+    return files.select(F.xxhash64("publisher", "file_name").alias("file_id"), "publisher", "file_name",
+                        F.col("content").alias("body"))
+
+
+def enrich_from_folders(spark: SparkSession, bib_root: str, scimago_csv: str, jcr_csv: str,
+                        work_folder: str, output_path: str) -> DataFrame:
+    """The flagship job from export folders and ranking CSV files to the written enriched table."""
+    files = files_from_folders(spark, bib_root)
+    scimago = A.read_ranking_csv(spark, scimago_csv, A.SCIMAGO_CSV_COLUMNS)
+    jcr = A.read_ranking_csv(spark, jcr_csv, A.JCR_CSV_COLUMNS)
+    return enrich_bib_files(files, scimago, jcr, work_folder, output_path)
