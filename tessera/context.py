@@ -72,6 +72,17 @@ def spread_narrow_input(df: DataFrame, min_partitions: int | None = None) -> Dat
     large inputs never pay for the extra shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """The number of tasks to aim for: the shuffle partition setting when it is a
+    number, else the cluster's default parallelism."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.context import ship_by_value
+from tessera.context import default_parallelism, ship_by_value
 
 ENTRY_SCHEMA = (
     "file_id bigint, file_name string, ordinal int, entry_type string, cite_key string, "
@@ -205,7 +205,7 @@ def scan_bibtex(files: DataFrame, id_col: str = "file_id", name_col: str = "file
     whole file texts.
     """
     ship_by_value(sys.modules[__name__])
-    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or default_parallelism(files.sparkSession)
     src = files.select(F.col(id_col).cast("bigint").alias("file_id"),
                        F.col(name_col).alias("file_name"), F.col(body_col).alias("body"))
     return src.repartition(n, "file_id").mapInArrow(_parse_batches, ENTRY_SCHEMA)
