@@ -96,3 +96,16 @@ def test_chain_and_sql(spark, people):
     assert R.cast_column(people.withColumn("t", F.lit("x")), "t", "int", strict=False).where("t IS NULL").count() == 5
     got = R.sql_over_frames(spark, "SELECT count(*) AS n FROM {t} WHERE age > 10", t=people).first().n
     assert got == 3
+
+
+def test_row_apply_with_a_lambda(spark, people):
+    from tessera.operators.rows import row_apply
+
+    out = row_apply(people, "label", lambda r: f"{r['id']}:{(r['name'] or '?').upper()}", "string")
+    assert sorted(r.label for r in out.collect()) == ["1:ANA", "2:ANA MARIA", "3:?", "3:?", "4:ÇÃO"]
+
+
+def test_lookup_join_drops_unknown_keys(spark, people):
+    groups = spark.createDataFrame([("a", "first"), ("b", "second")], "grp string, label string")
+    got = sorted((r.id, r.label) for r in joins.lookup_join(people, groups, "grp").collect())
+    assert got == [(1, "second"), (2, "first"), (3, "first"), (3, "first")]
