@@ -56,11 +56,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         sc.setCheckpointDir(f"{shared_dir(spark)}/graph")
     e = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
+    e_n = e.count()
     for _ in range(max_rounds):
         after = _small_star(_large_star(e)).checkpoint()
-        # Both are distinct edge sets: equal sizes and no new edge mean no change.
-        changed = after.count() != e.count() or after.exceptAll(e).limit(1).count() > 0
-        e = after
+        after_n = after.count()
+        # Both are distinct edge sets: a different size proves a change; equal
+        # sizes and no new edge mean none.
+        changed = after_n != e_n or after.exceptAll(e).limit(1).count() > 0
+        e, e_n = after, after_n
         if not changed:
             break
     else:
