@@ -183,8 +183,7 @@ def match_journals(articles: DataFrame, journals: DataFrame, strict: bool = Fals
     payload = journals.select(*JOURNAL_COLUMNS)
     guard = None
     if strict:
-        guard = (F.col("issn").isNotNull() & (F.col("issn") != "")
-                 & F.col("journal_title_key").isNotNull() & (F.col("journal_title_key") != ""))
+        guard = F.col("issn").isNotNull() & F.col("journal_title_key").isNotNull()
     matched = any_key_join(
         articles,
         payload,

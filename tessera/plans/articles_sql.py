@@ -80,8 +80,7 @@ _CORPUS = f"SELECT DISTINCT *, {name_key('journal')} AS journal_title_key FROM (
 def _matches(corpus: str, strict: bool = False) -> str:
     guard = ""
     if strict:
-        guard = ("a.issn IS NOT NULL AND a.issn <> '' AND a.journal_title_key IS NOT NULL "
-                 "AND a.journal_title_key <> '' AND ")
+        guard = "a.issn IS NOT NULL AND a.journal_title_key IS NOT NULL AND "
     issn_hit = "(a.issn <> '' AND a.issn IN (j.issn_1, j.issn_2, j.issn_3))"
     key_hit = "(a.journal_title_key <> '' AND a.journal_title_key = j.journal_title_key)"
     return f"""

@@ -76,6 +76,11 @@ def test_strict_variant_needs_both_keys(spark):
     assert got["B"] == (None, None)
     assert got["C"] == ("stone-letters", None)
     assert got["D"] == ("Stone Letters", 1.5)
+    # An ISSN written only as '-' becomes the empty string: present, so the
+    # article may still pair by its journal name.
+    dash = entries_frame(spark, [dict(publisher="acm", title="H", year="2020", issn="-", journal="Stone Letters")])
+    (h,) = A.enrich_articles(dash, scimago, jcr, strict=True).collect()
+    assert (h.issn, h.journal, h.scimago_value) == ("", "Stone Letters", 0.25)
 
 
 def test_journal_rows_and_match_kinds(spark):
