@@ -12,6 +12,8 @@ from tessera.functions.text import (
     join_field,
     join_strings,
     name_key,
+    null_to_sentinel,
+    sentinel_to_null,
     strip_whitespace,
     tokens,
     upper_trim,
@@ -34,6 +36,8 @@ __all__ = [
     "join_field",
     "join_strings",
     "name_key",
+    "null_to_sentinel",
+    "sentinel_to_null",
     "strip_whitespace",
     "tokens",
     "upper_trim",

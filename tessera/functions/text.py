@@ -27,6 +27,16 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(c.rlike(f"^{WHITESPACE_CLASS}*$"), F.lit(None).cast("string")).otherwise(c)
 
 
+def sentinel_to_null(c: Column | str, sentinel: str = "-") -> Column:
+    """NULL where the text equals a placeholder such as '-', else the text."""
+    return F.nullif(_col(c), F.lit(sentinel))
+
+
+def null_to_sentinel(c: Column | str, sentinel: str = "-") -> Column:
+    """A placeholder such as '-' where the value is NULL, else the value."""
+    return F.coalesce(_col(c), F.lit(sentinel))
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs and line breaks.
 

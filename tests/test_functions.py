@@ -62,5 +62,9 @@ def test_text_functions(spark, values):
         assert r[5] == (None if v is None else v.replace("-", ""))
 
 
-def test_spark_session_fixture_is_shared(spark):
-    assert spark.range(3).select(F.sum("id")).first()[0] == 3
+def test_sentinels(spark):
+    from tessera.functions import null_to_sentinel, sentinel_to_null
+
+    df = spark.createDataFrame([("-",), (None,), ("x",), (" - ",)], "s string")
+    assert [r[0] for r in df.select(sentinel_to_null("s")).collect()] == [None, None, "x", " - "]
+    assert [r[0] for r in df.select(null_to_sentinel("s")).collect()] == ["-", "-", "x", " - "]
