@@ -23,6 +23,7 @@ from tessera.functions import (
     issn_items,
     issn_normalize,
     name_key,
+    sentinel_to_null,
     upper_trim,
 )
 from tessera.operators.joins import any_key_join, outer_key_join
@@ -116,8 +117,7 @@ def read_ranking_csv(spark: SparkSession, path: str, columns: dict[str, str]) ->
 
 def conform_scimago_frame(rank: DataFrame) -> DataFrame:
     """SCImago rows reduced to title, numeric score, name key and up to three ISSNs."""
-    issn_list = F.replace(F.col("issn"), F.lit(" "), F.lit(""))
-    issn_list = F.when(issn_list != F.lit("-"), issn_list)
+    issn_list = sentinel_to_null(F.replace(F.col("issn"), F.lit(" "), F.lit("")), "-")
     i1, i2, i3 = issn_items(issn_list, 3)
     return rank.select(
         "sourceid",
