@@ -84,11 +84,12 @@ def author_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_titles_by_journal(spark: SparkSession, tables_dir: str,
-                                      relative_sd: float = 0.01) -> DataFrame:
+                                      relative_sd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct titles per journal key.
 
     The sketch is merged across partitions, so memory per group is fixed
-    whatever the number of titles.
+    whatever the number of titles (about 3 KB at the default 2% relative
+    standard deviation, which keeps 99% of estimates within 10%).
     """
     enriched = A.enriched_articles_frame(spark, tables_dir)
     keyed = enriched.withColumn("journal_title_key", name_key("journal")).where(
