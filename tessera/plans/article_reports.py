@@ -107,7 +107,7 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
         "year", "n", F.col("_q")[0].alias("sjr_median"), F.col("_q")[1].alias("sjr_p90"))
 
 
-# Filter applied by the registered filtered_articles query: articles about
+# Default filter of filtered_articles: articles about
 # networks or streams published from 1995 to 2024.
 DEFAULT_FILTER = FilterSpec(keywords=["network", "stream"], years=list(range(1995, 2025)))
 
