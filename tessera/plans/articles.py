@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.context import read_table, shared_dir, spread_narrow_input
+from tessera.context import read_table, run_dir, spread_narrow_input
 from tessera.functions import (
     blank_to_null,
     decimal_text,
@@ -234,18 +234,13 @@ def enrich_articles(entries: DataFrame, scimago_rank: DataFrame, jcr_rank: DataF
     return enrich_matches(match_journals(articles, journals, strict=strict))
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, replacing what is there, and return the written rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def output_path(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """A stable output folder for job ``name`` run over the tables in ``tables_dir``."""
-    import hashlib
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet and return the written rows.
 
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tessera-output/{name}/{tag}"
+    An existing folder is refused unless the caller passes ``mode="overwrite"``.
+    """
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # -- queries over a folder of tables ------------------------------------------------------
@@ -298,9 +293,9 @@ def enriched_articles_frame(spark: SparkSession, tables_dir: str, strict: bool =
 
 
 def enriched_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship job: enrich, write the result as Parquet (replacing the old), return it."""
+    """Flagship job: enrich, write the result as Parquet into a new run folder, return it."""
     return write_parquet(enriched_articles_frame(spark, tables_dir),
-                         output_path(spark, "enriched_articles", tables_dir))
+                         f"{run_dir(spark, 'enriched_articles')}/articles", mode="overwrite")
 
 
 def enriched_articles_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def stage_export_entries(files: DataFrame, staging_path: str) -> DataFrame:
     picked = files.where(F.col("publisher").isin(EXPORT_PUBLISHERS) & F.col("file_name").endswith(".bib"))
     entries = scan_bibtex(picked).join(
         picked.select("file_id", "publisher"), "file_id", "inner")
-    entries_as_rows(entries, F.col("publisher")).write.mode("overwrite").parquet(staging_path)
+    entries_as_rows(entries, F.col("publisher")).write.parquet(staging_path)
     return files.sparkSession.read.parquet(staging_path)
 
 
@@ -76,8 +76,7 @@ def enrich_bib_files(files: DataFrame, scimago_rank: DataFrame, jcr_rank: DataFr
 def enrich_from_bib_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "enrich_from_bib_files")
     return enrich_bib_files(_files(spark, tables_dir), read_table(spark, tables_dir, "scimago_rank"),
-                            read_table(spark, tables_dir, "jcr_rank"), work,
-                            A.output_path(spark, "enrich_from_bib_files", tables_dir))
+                            read_table(spark, tables_dir, "jcr_rank"), work, f"{work}/enriched")
 
 
 def upload_rows(upload_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,7 +121,7 @@ def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     uploads = _files(spark, tables_dir).where(F.col("publisher") == "upload")
     folder = run_dir(spark, "uploads")
     _, rejected = append_uploads(uploads, f"{folder}/uploads")
-    rejected.write.mode("overwrite").parquet(f"{folder}/rejected_files")
+    rejected.write.parquet(f"{folder}/rejected_files")
     return spark.read.parquet(f"{folder}/uploads")
 
 
@@ -155,7 +154,7 @@ def file_word_counts(files: DataFrame) -> DataFrame:
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
     """One text line per (word, count): the word, a tab, the count."""
-    counts.select(F.format_string("%s\t%d", "word", "count").alias("value")).write.mode("overwrite").text(path)
+    counts.select(F.format_string("%s\t%d", "word", "count").alias("value")).write.text(path)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
