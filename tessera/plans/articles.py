@@ -34,10 +34,6 @@ PUBLISHER_SOURCES = {"acm": "acm", "ieee": "ieee", "science_direct": "science di
 SOURCE_ORDER = ["acm", "ieee", "science direct"]
 MATCH_ORDER = ["issn", "name", "none"]
 
-ARTICLE_COLUMNS = [
-    "author", "title", "keywords", "abstract", "year", "type_publication",
-    "doi", "issn", "isbn", "journal", "url", "source",
-]
 ENRICHED_COLUMNS = [
     "author", "title", "keywords", "abstract", "year", "type_publication",
     "doi", "issn", "journal", "source", "scimago_value", "jcs_value", "url",

@@ -16,8 +16,6 @@ from tessera.sources.bibtex import scan_bibtex
 from tessera.sources.files import body_lines
 
 ENTRY_FIELDS = ["author", "title", "keywords", "abstract", "year", "doi", "issn", "isbn", "journal", "url"]
-UPLOAD_COLUMNS = ["author", "title", "keywords", "abstract", "year", "type_publication", "doi", "issn",
-                  "journal", "url"]
 EXPORT_PUBLISHERS = ["acm", "ieee", "science_direct"]
 
 

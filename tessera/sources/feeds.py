@@ -33,8 +33,6 @@ SD_BODY = (
     "results array<struct<title string, doi string, sourceTitle string, uri string, "
     "publicationDate string, authors array<struct<name string>>>>"
 )
-FEED_COLUMNS = ["page_id", "author", "title", "keywords", "abstract", "year", "type_publication", "doi",
-                "issn", "journal", "url", "source"]
 PAGE_SCHEMA = "feed string, query_terms string, page_no int, http_status int, body string"
 # Standard JSON only: no single-quoted strings or NaN/Infinity tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
