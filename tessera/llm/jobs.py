@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.context import read_table
-from tessera.llm import bpe
+from tessera.llm import bpe, html_text, passages
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,3 +16,20 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the folder in ``TOKENIZER_DIR``; see :func:`tessera.llm.bpe.token_digests`."""
     codec = bpe.TextCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return bpe.token_digests(read_table(spark, tables_dir, "documents"), codec)
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every stored web page; see :func:`tessera.llm.html_text.page_texts`."""
+    return html_text.page_texts(read_table(spark, tables_dir, "pages"))
+
+
+def remove_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove runs of 35 words that occur more than once from every document.
+
+    Returns doc_id, the words before (n_words), the words removed (n_removed)
+    and the SHA-256 of the words kept, joined by one space (kept_sha256).
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace(F.coalesce("doc.text", F.lit("")), r"[ \x09-\x0D]+", " "))
+    return passages.remove_repeated_passages(docs).select(
+        "doc.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
