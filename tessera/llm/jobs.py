@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import read_table
-from tessera.llm import bpe, html_text, passages
+from tessera.llm import bpe, html_text, passages, quality_rules
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +33,8 @@ def remove_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept_words = F.trim(F.regexp_replace(F.coalesce("doc.text", F.lit("")), r"[ \x09-\x0D]+", " "))
     return passages.remove_repeated_passages(docs).select(
         "doc.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by voting quality rules; see :func:`tessera.llm.quality_rules.document_verdicts`."""
+    return quality_rules.document_verdicts(read_table(spark, tables_dir, "documents"))
