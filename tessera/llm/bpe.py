@@ -32,7 +32,7 @@ from pyspark.sql.functions import arrow_udf
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Pieces whose encoding a task remembers before it starts afresh (about 150 bytes each).
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
 FOREVER = 1 << 40
 
 
@@ -120,23 +120,21 @@ class Codec:
         return self.shorter[token]
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        size, fits = self.size, self.compatible.get
-        longest = [0] * len(piece)
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - size[token]] = token  # later ends are longer
+        text, size, fits = piece.decode("latin-1"), self.size, self.compatible.get
+        longest = self.automaton.iter_long(text)  # (end, token), each from where the one before ends
         out = [-1]
-        last, at, token = -1, 0, longest[0]
+        last, at, token = -1, 0, next(longest)[1]
         dead = set()  # places from which no sequence of tokens reaches the end
         while True:
             end = at + size[token]
-            if last < 0 or fits((last, token)) or self._pair_fits(last, token):
-                if end == len(piece):
-                    out.append(token)
+            if end not in dead and (last < 0 or fits((last, token)) or self._pair_fits(last, token)):
+                out.append(token)
+                if end == len(text):
                     return out[1:]
-                if end not in dead:
-                    out.append(token)
-                    last, at, token = token, end, longest[end]
-                    continue
+                longest = longest or self.automaton.iter_long(text, end)
+                last, at, token = token, end, next(longest)[1]
+                continue
+            longest = None
             shorter = self._next_shorter(token)
             while shorter is None:
                 dead.add(at)

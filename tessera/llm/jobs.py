@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import read_table
-from tessera.llm import bpe, html_text, passages, quality_rules
+from tessera.llm import bpe, html_text, passages, quality_classifier, quality_rules
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +38,9 @@ def remove_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by voting quality rules; see :func:`tessera.llm.quality_rules.document_verdicts`."""
     return quality_rules.document_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality; see :func:`tessera.llm.quality_classifier.score_documents`."""
+    return quality_classifier.score_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

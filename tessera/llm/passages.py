@@ -30,55 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.context import default_parallelism, run_dir
+from tessera.llm.words import Words
 
 WINDOW = 35
 CHUNK_BYTES = 2_000_000
-BASE = 0x9E3779B97F4A7C15 | 1
-MASK = (1 << 64) - 1
-WHITE = np.zeros(256, bool)
-WHITE[[0x20, *range(0x09, 0x0E)]] = True
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """base**0 ... base**(n-1) modulo 2**64."""
-    steps = np.full(n, base, np.uint64)
-    steps[:1] = 1
-    return np.cumprod(steps, dtype=np.uint64)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit values, so that every bit depends on all others."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hashes of values[start:end], all from one running sum."""
-    n = len(values) + 1
-    sums = np.zeros(n, np.uint64)
-    np.cumsum(values * _powers(BASE, n - 1), out=sums[1:])
-    return (sums[ends] - sums[starts]) * _powers(pow(BASE, -1, MASK + 1), n)[starts]
-
-
-class Words:
-    """Words and window hashes of a list of texts (UTF-8); words are runs of
-    anything but ASCII white space."""
-
-    def __init__(self, texts: list[bytes], window: int):
-        self.data = b"\n".join([*texts, b""])
-        raw = np.frombuffer(self.data, np.uint8)
-        white = np.concatenate([[True], WHITE[raw]])
-        edges = np.flatnonzero(white[1:] != white[:-1])
-        self.starts, self.ends = edges[::2], edges[1::2]
-        text_ends = np.cumsum([len(t) + 1 for t in texts])
-        #: Index of the first word of each text, and the number of words at the end.
-        self.firsts = np.concatenate([[0], np.searchsorted(self.starts, text_ends)]).astype(np.int64)
-        hashes = _mixed(_rolling(raw.astype(np.uint64) + np.uint64(1), self.starts, self.ends))
-        of_text = np.repeat(np.arange(len(texts)), np.diff(self.firsts))
-        at = np.arange(max(0, len(hashes) - window + 1))
-        self.window_starts = at[of_text[at] == of_text[at + window - 1]] if len(at) else at
-        self.windows = _mixed(_rolling(hashes, self.window_starts, self.window_starts + window))
 
 
 def _range_edges(sorted_hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -144,8 +99,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, texts in zip(batch.column("chunk").to_pylist(), batch.column("texts"), strict=True):
-                words = Words([t or b"" for t in texts.values.cast(pa.binary()).to_pylist()], window)
-                found = np.unique(words.windows)
+                _, hashes = Words([t or b"" for t in texts.values.cast(pa.binary()).to_pylist()]).runs(window)
+                found = np.unique(hashes)
                 edges = _range_edges(found, ranges)
                 full = np.flatnonzero(np.diff(edges))
                 yield pa.record_batch([pa.array(full, pa.int32()), pa.array(np.full(len(full), chunk), pa.int64()),
@@ -170,13 +125,14 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
         for batch in batches:
             for row in range(batch.num_rows):
                 rows, answers = batch.column("rows")[row].values, batch.column("answers")[row].as_py() or []
-                words = Words(_texts(rows, text), window)
-                found, at, times = np.unique(words.windows, return_inverse=True, return_counts=True)
+                words = Words(_texts(rows, text))
+                starts, hashes = words.runs(window)
+                found, at, times = np.unique(hashes, return_inverse=True, return_counts=True)
                 repeated, edges = times > 1, _range_edges(found, ranges)
                 for answer in answers:
                     first, last = edges[answer["hash_range"]:answer["hash_range"] + 2]
                     repeated[first:last] |= np.unpackbits(np.frombuffer(answer["marks"], np.uint8), count=last - first).astype(bool)
-                yield _cut_chunk(rows, text, words, words.window_starts[repeated[at]], window)
+                yield _cut_chunk(rows, text, words, starts[repeated[at]], window)
 
     staged = f"{run_dir(spark, 'passages')}/chunks"
     docs.mapInArrow(into_chunks, chunked).write.option("compression", "zstd").parquet(staged)
