@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import read_table
-from tessera.llm import bpe, html_text, passages, quality_classifier, quality_rules
+from tessera.llm import bpe, html_text, near_duplicates, passages, quality_classifier, quality_rules
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +44,8 @@ def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality; see :func:`tessera.llm.quality_classifier.score_documents`."""
     return quality_classifier.score_documents(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that are near copies; see :func:`tessera.llm.near_duplicates.near_duplicates`."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")

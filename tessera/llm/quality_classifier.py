@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, DoubleType
 
-from tessera.llm.words import Words, mixed
+from tessera.llm.words import Words, batches, mixed
 
 FEATURE_BITS = 18
 MAX_TRAINING_TEXTS = 6_000
-BATCH_BYTES = 4_000_000
 
 _BYTES = np.arange(256)
 UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
@@ -113,21 +112,10 @@ def fit(grams: list[np.ndarray], labels: np.ndarray, smoothing: float = 1.0, cos
     return Model((weights * ratios).astype(np.float32), offset)
 
 
-def _batches(texts: list[bytes]) -> list[list[bytes]]:
-    """The texts in runs of about BATCH_BYTES, which bounds the memory that features take."""
-    ends = np.cumsum([len(t) for t in texts])
-    cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1
-    return [texts[a:b] for a, b in zip([0, *cuts], [*cuts, len(texts)], strict=True)]
-
-
-def _utf8(texts: pa.Array) -> list[bytes]:
-    return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-
-
 @arrow_udf(BinaryType())
 def _packed_ngrams(texts: pa.Array) -> pa.Array:
     packed = []
-    for batch in _batches(_utf8(texts)):
+    for batch in batches(texts):
         text, grams = ngram_sets(batch)
         packed += [part.astype(np.int32).tobytes() for part in np.split(grams, np.searchsorted(text, np.arange(1, len(batch))))]
     return pa.array(packed[:len(texts)], pa.binary())
@@ -156,7 +144,7 @@ def scorer(docs: DataFrame, model: Model) -> Column:
 
     @arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.scores(batch) for batch in _batches(_utf8(texts))]), pa.float64())
+        return pa.array(np.concatenate([shared.value.scores(batch) for batch in batches(texts)]), pa.float64())
 
     return score(docs["text"])
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
+BATCH_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -37,6 +39,17 @@ def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mixed((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), len(values) + 1)[starts])
 
 
+def batches(texts: pa.Array) -> list[list[bytes]]:
+    """An Arrow array of texts as UTF-8 (NULL as empty), in runs of about BATCH_BYTES.
+
+    Work on one run at a time bounds the memory that arrays over its words take.
+    """
+    rows = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+    ends = np.cumsum([len(t) for t in rows])
+    cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1
+    return [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)], strict=True)]
+
+
 class Words:
     """The words of a list of texts given as UTF-8."""
 
