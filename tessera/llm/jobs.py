@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import read_table
-from tessera.llm import bpe, html_text, near_duplicates, passages, quality_classifier, quality_rules
+from tessera.llm import bpe, html_text, near_duplicates, packing, passages, quality_classifier, quality_rules
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +49,8 @@ def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that are near copies; see :func:`tessera.llm.near_duplicates.near_duplicates`."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 words; see :func:`tessera.llm.packing.pack_documents`."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
