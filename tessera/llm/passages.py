@@ -146,6 +146,12 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
                            T.StructField("n_removed", T.LongType())]))
 
 
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """All rows of ``docs``, their ``text`` without repeated passages and ``n_chars`` to match."""
+    cut = remove_repeated_passages(docs).select("doc.*")
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
+
+
 def _cut_chunk(rows: pa.StructArray, text: str, words: Words, repeated: np.ndarray, window: int) -> pa.RecordBatch:
     """The documents of a chunk without the words that repeated windows cover."""
     steps = np.zeros(len(words.starts) + 1, np.int64)

@@ -149,15 +149,24 @@ def scorer(docs: DataFrame, model: Model) -> Column:
     return score(docs["text"])
 
 
+def _held_out() -> Column:
+    """Ids (as text) whose crc32 leaves 1 when divided by 3: no model learns from their labels."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score all documents with a model that never sees a third of the labels.
 
-    Documents whose crc32 of the id (as text) leaves 1 when divided by 3 are held
-    out, so that the predictions for them can be measured against their labels.
-    Returns doc_id, held_out, score and predicted (1 if the score is at least 0.5)
-    for every row, repeated ones included.
+    Predictions for the documents held out can thus be measured against their
+    labels. Returns doc_id, held_out, score and predicted (1 if the score is at
+    least 0.5) for every row, repeated ones included.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = train(docs, labels.where(~held_out))
-    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), scorer(docs, model).alias("score"))
+    model = train(docs, labels.where(~_held_out()))
+    return (docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), scorer(docs, model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def drop_poor_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score at least 0.5, with their columns unchanged, by a
+    model fitted to the texts in ``labelled``; the same labels are held out."""
+    return docs.where(scorer(docs, train(labelled, labels.where(~_held_out()))) >= 0.5)
