@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import read_table
-from tessera.llm import bpe, html_text, near_duplicates, packing, passages, quality_classifier, quality_rules
+from tessera.llm import bpe, html_text, near_duplicates, nearest_vectors, packing, passages, quality_classifier, quality_rules, token_counts
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +54,15 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 words; see :func:`tessera.llm.packing.pack_documents`."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one; see :func:`tessera.llm.nearest_vectors.nearest_vectors`."""
+    return nearest_vectors.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the pieces of ``piece_bpe_32k.model`` in the folder
+    in ``TOKENIZER_DIR``; see :mod:`tessera.llm.token_counts`."""
+    pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), pieces)
