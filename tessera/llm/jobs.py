@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import read_table
-from tessera.llm import bpe, html_text, near_duplicates, nearest_vectors, packing, passages, quality_classifier, quality_rules, token_counts
+from tessera.llm import (
+    bpe,
+    html_text,
+    licenses,
+    near_duplicates,
+    nearest_vectors,
+    packing,
+    passages,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+)
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +77,8 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     in ``TOKENIZER_DIR``; see :mod:`tessera.llm.token_counts`."""
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), pieces)
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document; see :func:`tessera.llm.licenses.scan_licenses`."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
