@@ -5,9 +5,9 @@ stream is cut into lines at every tag that starts or ends a block. Elements that
 never hold the article (menus, page headers and footers, sidebars, notices,
 adverts, forms, scripts, styles, comments of readers) are left out by their tag,
 role, class or id. Each remaining line has a text-to-tag ratio: its characters
-per tag. Ratios are smoothed along the page with a Gaussian, and the lines'
-standard deviation is the threshold that parts content from the rest. Lines are
-kept or dropped by region (the enclosing article or else the nearest container),
+per tag. Ratios are smoothed along the page with a Gaussian. Half the ratio around
+the page's median character is the threshold that parts content from the rest. Lines
+are kept or dropped by region (the enclosing article or else the nearest container),
 so that a short paragraph stays with the text around it.
 """
 
@@ -126,9 +126,11 @@ def main_text(html: str, spread: float = SPREAD) -> str:
     page.close()
     if not page.lines:
         return ""
-    ratios = _smooth(np.array([len(text) / max(1, tags) for _, tags, text in page.lines]), spread)
-    threshold = ratios.std()
-    content = {region for (region, _, _), ratio in zip(page.lines, ratios, strict=True) if ratio >= threshold}
+    sizes = np.array([len(text) for _, _, text in page.lines])
+    ratios = _smooth(sizes / np.maximum([tags for _, tags, _ in page.lines], 1), spread)
+    order = np.argsort(ratios)
+    typical = ratios[order[np.searchsorted(np.cumsum(sizes[order]), sizes.sum() / 2)]]
+    content = {region for (region, _, _), ratio in zip(page.lines, ratios, strict=True) if ratio >= typical / 2}
     return "\n".join(text for region, _, text in page.lines if region in content)
 
 
