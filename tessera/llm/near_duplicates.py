@@ -23,12 +23,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from tessera.context import run_dir
+from tessera.context import default_parallelism, run_dir
 from tessera.llm.words import Words, batches, mixed, rolling
 from tessera.operators.graph import connected_components
 
@@ -38,6 +38,7 @@ SIMILARITY = 0.8
 #: similarity 0.8 share none of the 121 keys with a chance of 0.0007, of 0.85 with 0.00006.
 ROWS, HALVES = 3, 11
 BLOCK = 2_000
+BITMAP_BITS = 1 << 25
 HASH_BITS = 44
 SEEDS = mixed(np.arange(1, 2 * ROWS * HALVES + 2, dtype=np.uint64))
 
@@ -143,16 +144,40 @@ def _alike(shared, total):
     return 100 * shared >= round(100 * SIMILARITY) * (total - shared)
 
 
+def may_be_in(rows: DataFrame, name: str) -> Column:
+    """Whether a 64-bit hash ``name`` may be among those in ``rows``.
+
+    Looks it up in a bitmap of fixed size, so that most rows without a partner are
+    dropped before a join has to move them. The join itself must follow.
+    """
+    place = F.pmod(F.col(name), F.lit(BITMAP_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    found = rows.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+    bitmap[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @arrow_udf(BooleanType())
+    def look_up(hashes: pa.Array) -> pa.Array:
+        places = hashes.to_numpy(zero_copy_only=False) % BITMAP_BITS
+        return pa.array((shared.value[places >> 6] >> (places & 63) & 1).astype(bool))
+
+    return look_up(name)
+
+
 def _canopies(sketches: DataFrame, folder: str) -> DataFrame:
     """(node, centre) for every set that shares a table key with another; centres included."""
     spark = sketches.sparkSession
-    sets = sketches.where("node IS NOT NULL").groupBy("node").agg(F.any_value("left").alias("left"), F.any_value("right").alias("right"))
+    # Each set becomes HALVES ** 2 rows below, so small as the sketches are, all tasks share them.
+    sets = (sketches.where("node IS NOT NULL").repartition(default_parallelism(spark), "node").groupBy("node")
+            .agg(F.any_value("left").alias("left"), F.any_value("right").alias("right")))
     keys = (sets.select("node", "right", F.posexplode("left").alias("i", "a"))
             .select("node", "i", "a", F.posexplode("right").alias("j", "b"))
             .select("node", F.xxhash64("i", "a", "j", "b").alias("key")))
     keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where(
         "centre < last").select("key", "centre").write.parquet(f"{folder}/centres")
-    keys.join(spark.read.parquet(f"{folder}/centres"), "key").select("node", "centre").distinct().write.parquet(f"{folder}/canopies")
+    centres = spark.read.parquet(f"{folder}/centres")
+    keys.where(may_be_in(centres, "key")).join(centres, "key").select("node", "centre").distinct().write.parquet(f"{folder}/canopies")
     return spark.read.parquet(f"{folder}/canopies")
 
 
@@ -205,7 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches.join(canopies.select("node").distinct(), "node").groupBy("node").agg(F.min("text_key").alias("text_key")).write.parquet(
         f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted")
-    (keyed.select("text_key", "text").join(wanted, "text_key").select("node", packed_shingles("text").alias("shingles"))
+    (keyed.select("text_key", "text").where(may_be_in(wanted, "text_key")).join(wanted, "text_key").select("node", packed_shingles("text").alias("shingles"))
      .dropDuplicates(["node"]).write.parquet(f"{folder}/sets"))
     _links(canopies, spark.read.parquet(f"{folder}/sets"), folder).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
