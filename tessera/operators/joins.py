@@ -7,25 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every task. Above it, joins
-# shuffle both sides and rely on adaptive execution to split skewed partitions.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-# Prefix of stand-in join keys for rows that must match nothing (no lookup key
-# starts with a NUL character), and how many partitions such rows spread over.
-_NO_MATCH = "\u0000"
-_NULL_SPREAD = 4096
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The count is taken once (a cheap job over a small dimension); the frame is
-    cached so the join reuses the counted rows instead of recomputing them.
-    Returns the frame to join with and whether it will be broadcast.
-    """
-    df = df.cache()
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df) if small else df), small
+# Copies of each lookup key in the any-key join, over which a hot key's rows spread.
+SALTS = 8
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str],
@@ -76,8 +59,7 @@ def outer_key_join(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 
 def any_key_join(left: DataFrame, right: DataFrame, probes: Sequence[tuple[Column, Sequence[str], str]],
                  right_prefix: str = "j_", kind_col: str = "match_kind", none_kind: str = "none",
-                 guard: Column | None = None, explode: bool = True,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 guard: Column | None = None, explode: bool = True) -> DataFrame:
     """Left join where a right row pairs when ANY probe finds it; unmatched left rows stay once.
 
     ``probes`` lists ``(left expression, right key columns, kind)``: a left
@@ -91,35 +73,28 @@ def any_key_join(left: DataFrame, right: DataFrame, probes: Sequence[tuple[Colum
     row. Instead each probe becomes a lookup from key to the set of right
     rows (``right`` must be distinct, so a row is its own identity), the left
     side joins each lookup on equality, and the found sets are merged and
-    exploded. The left side is scanned once and never shuffled when the
-    lookups are broadcast; they are broadcast only below a checked row count.
-    Above it the joins shuffle; rows without a probe value are then spread
-    over many partitions instead of sharing one, and adaptive execution
-    splits partitions of hot keys.
+    exploded. Spark broadcasts the lookups or shuffles, by their size. For the
+    shuffle every lookup key is stored under SALTS salts and each left row takes
+    one by its own hash, so that rows of one hot key, and those without a key,
+    spread over several tasks.
     """
     rcols = right.columns
     row = F.struct(*[F.col(c) for c in rcols])
-    right_sized, small = bounded_broadcast(right, max_broadcast_rows)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(SALTS)).cast("int")
 
-    out = left
+    out = left.withColumn("_salt", salt)
     set_cols = []
     for i, (probe, keys, _kind) in enumerate(probes):
         key_col, set_col = f"_k{i}", f"_s{i}"
         pairs = None
         for k in keys:
-            p = right_sized.select(F.col(k).alias(key_col), row.alias("_row"))
+            p = right.select(F.col(k).alias(key_col), row.alias("_row"))
             pairs = p if pairs is None else pairs.unionByName(p)
         lookup = (pairs.where(F.col(key_col).isNotNull() & (F.col(key_col) != ""))
-                  .groupBy(key_col).agg(F.collect_set("_row").alias(set_col)))
-        if small:
-            lookup = F.broadcast(lookup)
+                  .groupBy(key_col).agg(F.collect_set("_row").alias(set_col))
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
         probe_value = probe if guard is None else F.when(guard, probe)
-        if not small:
-            # Shuffled join: a missing probe would send every such row to one
-            # partition. Give it a spread-out key that no lookup key can equal.
-            probe_value = F.coalesce(F.nullif(probe_value, F.lit("")), F.concat(
-                F.lit(_NO_MATCH), (F.monotonically_increasing_id() % F.lit(_NULL_SPREAD)).cast("string")))
-        out = out.withColumn(key_col, probe_value).join(lookup, key_col, "left").drop(key_col)
+        out = out.withColumn(key_col, probe_value).join(lookup, [key_col, "_salt"], "left").drop(key_col)
         set_cols.append(set_col)
 
     empty = F.array().cast(f"array<{right.select(row.alias('r')).schema['r'].dataType.simpleString()}>")
@@ -140,11 +115,9 @@ def any_key_join(left: DataFrame, right: DataFrame, probes: Sequence[tuple[Colum
     )
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a small keyed dimension, broadcasting it below a checked size."""
-    dim_sized, _ = bounded_broadcast(dim, max_broadcast_rows)
-    return facts.join(dim_sized, key, how)
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a fact table to a keyed dimension; Spark broadcasts the dimension if it is small."""
+    return facts.join(dim, key, how)
 
 
 def existence_split(requests: DataFrame, known: DataFrame, key: str, known_key: str | None = None,

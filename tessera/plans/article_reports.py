@@ -27,14 +27,14 @@ def journal_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many articles match 0, 1, 2, ... journals."""
     corpus, journals = _corpus_and_journals(spark, tables_dir)
     found = A.match_journals(corpus, journals, explode=False)
-    n = F.coalesce(F.size("matches"), F.lit(0)).cast("int")
+    n = F.when(F.col("matches").isNull(), 0).otherwise(F.size("matches")).cast("int")
     return found.groupBy(n.alias("n_journals")).agg(F.count(F.lit(1)).alias("articles"))
 
 
 def source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many (title, year) pairs are listed by 1, 2 or 3 publishers."""
-    corpus = A.corpus_from_entries(read_table(spark, tables_dir, "bib_entries"))
-    per_pair = (corpus.select("title", "year", "source").distinct()
+    articles = A.conform_entries(read_table(spark, tables_dir, "bib_entries"))
+    per_pair = (articles.select("title", "year", "source").distinct()
                 .groupBy("title", "year").agg(F.count(F.lit(1)).cast("int").alias("n_sources")))
     return per_pair.groupBy("n_sources").agg(F.count(F.lit(1)).alias("pairs"))
 
@@ -107,11 +107,6 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
         "year", "n", F.col("_q")[0].alias("sjr_median"), F.col("_q")[1].alias("sjr_p90"))
 
 
-# Default filter of filtered_articles: articles about
-# networks or streams published from 1995 to 2024.
-DEFAULT_FILTER = FilterSpec(keywords=["network", "stream"], years=list(range(1995, 2025)))
-
-
-def filtered_articles(spark: SparkSession, tables_dir: str, spec: FilterSpec | None = DEFAULT_FILTER) -> DataFrame:
-    """Enriched articles narrowed by a filter specification, applied after deduplication."""
+def filtered_articles(spark: SparkSession, tables_dir: str, spec: FilterSpec | None = None) -> DataFrame:
+    """Enriched articles narrowed by a filter specification, applied after deduplication; all of them without one."""
     return filter_spec(A.enriched_articles_frame(spark, tables_dir), spec)

@@ -168,10 +168,7 @@ SELECT name, count(*) AS articles FROM (
     FROM enriched WHERE author IS NOT NULL)
 ) WHERE name <> '' GROUP BY name"""
 
-FILTERED_ARTICLES_SQL = ARTICLE_CTES + """
-SELECT * FROM enriched
-WHERE keywords IS NOT NULL AND (regexp_matches(keywords, 'network') OR regexp_matches(keywords, 'stream'))
-  AND year BETWEEN 1995 AND 2024"""
+FILTERED_ARTICLES_SQL = ARTICLE_CTES + "SELECT * FROM enriched"
 
 EXPORT_CSV_SQL = ARTICLE_CTES + "SELECT " + ", ".join(
     f"nullif(regexp_replace({c}, '[\\n\\r\\t]+', ' ', 'g'), '') AS {c}"

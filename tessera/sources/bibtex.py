@@ -30,6 +30,7 @@ _ENTRY_START = re.compile(r"@[ \t\r\n]*([A-Za-z][A-Za-z0-9_:-]*)[ \t\r\n]*\{")
 _WS = re.compile(r"[ \t\r\n]*")
 _NAME = re.compile(r"[^\s=,{}\"#]+")
 _BRACE = re.compile(r"[{}]")
+_NO_KEY = re.compile(r"[@{}]")
 _QUOTED = re.compile(r'[{}"\\]')
 _BARE = re.compile(r"[^,}#\s]+")
 
@@ -99,15 +100,22 @@ def _value(text: str, pos: int) -> tuple[str, int]:
         return "".join(parts).strip(" \t\r\n"), pos
 
 
+def _cite_key(text: str) -> str:
+    """The key before the first field; one with '@' or a brace in it has swallowed another entry."""
+    if _NO_KEY.search(text):
+        raise BibParseError("entry cut off after its type")
+    return text.strip()
+
+
 def _entry_body(text: str, pos: int) -> tuple[str, list[tuple[str, str]], int]:
     """Cite key and fields after the opening brace at ``pos``; returns (key, fields, end)."""
     depth_end = text.find(",", pos)
     close = text.find("}", pos)
     if close != -1 and (depth_end == -1 or close < depth_end):
-        return text[pos:close].strip(), [], close + 1
+        return _cite_key(text[pos:close]), [], close + 1
     if depth_end == -1:
         raise BibParseError("unclosed entry")
-    key = text[pos:depth_end].strip()
+    key = _cite_key(text[pos:depth_end])
     fields: list[tuple[str, str]] = []
     seen: set[str] = set()
     pos = depth_end + 1

@@ -40,8 +40,17 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def is_json_object(body: Column) -> Column:
     """True when the text parses as a JSON object (not an array, scalar or broken text)."""
-    probe = F.from_json(body, "_corrupt string", {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"})
-    return F.coalesce(probe.isNotNull() & probe["_corrupt"].isNull(), F.lit(False))
+    return single_object(body, "_any variant").isNotNull()
+
+
+def single_object(text: Column, schema: str) -> Column:
+    """The JSON object in a text as a struct; NULL if the text holds anything else before, after or instead.
+
+    Spark's parser stops at the end of the first value. Inside an array, text
+    after the object is an error, and a second object a second item.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", JSON_OPTIONS)
+    return F.when((F.size(items) == 1) & F.ltrim(text).startswith("{"), items[0])
 
 
 def readable_pages(pages: DataFrame, feed: str) -> DataFrame:

@@ -100,8 +100,9 @@ def test_name_key(spark):
 import pytest
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-def test_any_key_join_equals_or_join(spark, max_broadcast_rows):
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_any_key_join_equals_or_join(spark, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     rng = random.Random(7)
     keys = ["K1", "K2", "K3", "", None]
     issns = ["1", "2", "3", "4", "", None]
@@ -116,8 +117,7 @@ def test_any_key_join_equals_or_join(spark, max_broadcast_rows):
 
     got = sorted(((r.id, r.j_title, r.j_issn_1, r.j_issn_2, r.j_issn_3, r.j_journal_title_key)
                   for r in any_key_join(a, j, [(F.col("issn"), ["issn_1", "issn_2", "issn_3"], "issn"),
-                                              (F.col("journal_title_key"), ["journal_title_key"], "name")],
-                                           max_broadcast_rows=max_broadcast_rows).collect()),
+                                              (F.col("journal_title_key"), ["journal_title_key"], "name")]).collect()),
                  key=order)
     want = []
     for aid, issn, key in arts:
