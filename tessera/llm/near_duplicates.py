@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
@@ -87,15 +87,6 @@ def sketch(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-@arrow_udf(BinaryType())
-def packed_shingles(texts: pa.Array) -> pa.Array:
-    packed = []
-    for batch in batches(texts):
-        text, shingles = shingle_sets(batch)
-        packed += [part.tobytes() for part in np.split(shingles, np.searchsorted(text, np.arange(1, len(batch))))]
-    return pa.array(packed[:len(texts)], pa.binary())
-
-
 def _sets(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(p, np.uint64) for p in packed.to_pylist()]
 
@@ -144,25 +135,39 @@ def _alike(shared, total):
     return 100 * shared >= round(100 * SIMILARITY) * (total - shared)
 
 
-def may_be_in(rows: DataFrame, name: str) -> Column:
-    """Whether a 64-bit hash ``name`` may be among those in ``rows``.
+class HashFilter:
+    """Tells whether a 64-bit hash may be in column ``name`` of ``rows``.
 
-    Looks it up in a bitmap of fixed size, so that most rows without a partner are
-    dropped before a join has to move them. The join itself must follow.
+    Hashes are looked up in a bitmap of fixed size, so that most rows without a
+    partner are dropped before a join has to move them. The join itself must follow.
     """
-    place = F.pmod(F.col(name), F.lit(BITMAP_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    found = rows.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
-
-    @arrow_udf(BooleanType())
-    def look_up(hashes: pa.Array) -> pa.Array:
+
+    def __init__(self, rows: DataFrame, name: str):
+        place = F.pmod(F.col(name), F.lit(BITMAP_BITS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+        found = rows.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+        bitmap[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+        self.bitmap = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def look_up(self, hashes: pa.Array) -> pa.Array:
         places = hashes.to_numpy(zero_copy_only=False) % BITMAP_BITS
-        return pa.array((shared.value[places >> 6] >> (places & 63) & 1).astype(bool))
+        return pa.array((self.bitmap.value[places >> 6] >> (places & 63) & 1).astype(bool))
+
+
+def _packed_shingles(wanted: HashFilter):
+    """A column function from (hash of a text, text) to its packed shingle set; NULL where the hash is not wanted."""
+    @arrow_udf(BinaryType())
+    def pack(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        chosen = wanted.look_up(keys)
+        packed = []
+        for batch in batches(texts.filter(chosen)):
+            text, shingles = shingle_sets(batch)
+            packed += [part.tobytes() for part in np.split(shingles, np.searchsorted(text, np.arange(1, len(batch))))][:len(batch)]
+        place = np.cumsum(chosen.to_numpy(zero_copy_only=False)) - 1
+        return pa.array(packed, pa.binary()).take(pa.array(place, mask=~chosen.to_numpy(zero_copy_only=False)))
 
-    return look_up(name)
+    return pack
 
 
 def _canopies(sketches: DataFrame, folder: str) -> DataFrame:
@@ -177,7 +182,8 @@ def _canopies(sketches: DataFrame, folder: str) -> DataFrame:
     keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where(
         "centre < last").select("key", "centre").write.parquet(f"{folder}/centres")
     centres = spark.read.parquet(f"{folder}/centres")
-    keys.where(may_be_in(centres, "key")).join(centres, "key").select("node", "centre").distinct().write.parquet(f"{folder}/canopies")
+    may_match = arrow_udf(HashFilter(centres, "key").look_up, BooleanType())
+    keys.where(may_match("key")).join(centres, "key").select("node", "centre").distinct().write.parquet(f"{folder}/canopies")
     return spark.read.parquet(f"{folder}/canopies")
 
 
@@ -230,7 +236,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches.join(canopies.select("node").distinct(), "node").groupBy("node").agg(F.min("text_key").alias("text_key")).write.parquet(
         f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted")
-    (keyed.select("text_key", "text").where(may_be_in(wanted, "text_key")).join(wanted, "text_key").select("node", packed_shingles("text").alias("shingles"))
+    shingles = _packed_shingles(HashFilter(wanted, "text_key"))("text_key", "text").alias("shingles")
+    (keyed.select("text_key", shingles).where("shingles IS NOT NULL").join(wanted, "text_key").select("node", "shingles")
      .dropDuplicates(["node"]).write.parquet(f"{folder}/sets"))
     _links(canopies, spark.read.parquet(f"{folder}/sets"), folder).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
