@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import read_table
-from tessera.functions import name_key, strip_whitespace
+from tessera.functions import decimal_text, name_key, strip_whitespace
 from tessera.operators.filters import FilterSpec, filter_spec
 from tessera.plans import articles as A
 
@@ -107,6 +107,29 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
         "year", "n", F.col("_q")[0].alias("sjr_median"), F.col("_q")[1].alias("sjr_p90"))
 
 
+def journal_score_changes(spark: SparkSession, tables_dir: str, old_release: int = 2023, new_release: int = 2024) -> DataFrame:
+    """Per journal name key, both rankings' scores in two releases and how they changed.
+
+    Of several journals with one key the highest score counts. Meant for reviewing a
+    release before articles are enriched with it.
+    """
+    parts = [read_table(spark, tables_dir, table).select(
+        "release_year", F.lit(ranking).alias("ranking"), F.col(title).alias("title"),
+        name_key(title).alias("journal_title_key"), decimal_text(score).alias("score"))
+        for ranking, table, title, score in (("scimago", "scimago_snapshots", "title", "sjr"),
+                                             ("jcs", "jcr_snapshots", "full_journal_title", "journal_impact_factor"))]
+    old, new = F.col("release_year") == old_release, F.col("release_year") == new_release
+    scores = [F.max(F.when(release & (F.col("ranking") == ranking), F.col("score"))).alias(f"{ranking}_{name}")
+              for ranking in ("scimago", "jcs") for name, release in (("old", old), ("new", new))]
+    found = parts[0].unionByName(parts[1]).where((old | new) & F.col("journal_title_key").isNotNull()).groupBy("journal_title_key").agg(
+        F.coalesce(F.min(F.when(new, F.col("title"))), F.min(F.when(old, F.col("title")))).alias("title"),
+        F.bool_or(old).alias("in_old"), F.bool_or(new).alias("in_new"), *scores)
+    return found.select(
+        "journal_title_key", "title", "in_old", "in_new", "scimago_old", "scimago_new",
+        (F.col("scimago_new") - F.col("scimago_old")).alias("scimago_change"), "jcs_old", "jcs_new",
+        (F.col("jcs_new") - F.col("jcs_old")).alias("jcs_change"))
+
+
 def filtered_articles(spark: SparkSession, tables_dir: str, spec: FilterSpec | None = None) -> DataFrame:
     """Enriched articles narrowed by a filter specification, applied after deduplication; all of them without one."""
     return filter_spec(A.enriched_articles_frame(spark, tables_dir), spec)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.context import read_table, run_dir, spread_narrow_input
+from tessera.context import read_table, spread_narrow_input
 from tessera.functions import (
     blank_to_null,
     decimal_text,
@@ -28,6 +28,7 @@ from tessera.functions import (
 )
 from tessera.operators.joins import any_key_join, outer_key_join
 from tessera.operators.relational import first_per_key, nulls_last, rank_of
+from tessera.sinks.stored import replace_output, stored_table
 
 # Publisher codes of the export tables and the source label each gets.
 PUBLISHER_SOURCES = {"acm": "acm", "ieee": "ieee", "science_direct": "science direct"}
@@ -288,10 +289,9 @@ def enriched_articles_frame(spark: SparkSession, tables_dir: str, strict: bool =
     return enrich_articles(e, s, j, strict=strict)
 
 
-def enriched_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship job: enrich, write the result as Parquet into a new run folder, return it."""
-    return write_parquet(enriched_articles_frame(spark, tables_dir),
-                         f"{run_dir(spark, 'enriched_articles')}/articles", mode="overwrite")
+def enriched_articles(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Flagship job: enrich, replace the stored articles at ``target`` with the result, return it."""
+    return replace_output(enriched_articles_frame(spark, tables_dir), target or stored_table(spark, "enriched_articles"))
 
 
 def enriched_articles_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

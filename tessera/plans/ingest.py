@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.context import read_table, run_dir
 from tessera.functions import doi_normalize, int_text, issn_normalize, name_key
 from tessera.plans import articles as A
+from tessera.sinks.stored import append_output, replace_output, stored_table
 from tessera.sources.bibtex import entries_to_columns as fields_to_columns
 from tessera.sources.bibtex import scan_bibtex
 from tessera.sources.files import body_lines
@@ -68,13 +69,15 @@ def enrich_bib_files(files: DataFrame, scimago_rank: DataFrame, jcr_rank: DataFr
     """Whole flagship job: raw export files and rankings to the written enriched table."""
     staged = stage_export_entries(files, f"{work_folder}/staged_entries")
     enriched = A.enrich_articles(staged, scimago_rank, jcr_rank)
-    return A.write_parquet(enriched, output_path)
+    return replace_output(enriched, output_path)
 
 
-def enrich_from_bib_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_from_bib_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The stored export files, parsed and enriched, as the new version of the articles at ``target``."""
     work = run_dir(spark, "enrich_from_bib_files")
     return enrich_bib_files(_files(spark, tables_dir), read_table(spark, tables_dir, "scimago_rank"),
-                            read_table(spark, tables_dir, "jcr_rank"), work, f"{work}/enriched")
+                            read_table(spark, tables_dir, "jcr_rank"), work,
+                            target or stored_table(spark, "articles_from_files"))
 
 
 def upload_rows(upload_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,22 +108,23 @@ def upload_rows(upload_files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def append_uploads(upload_files: DataFrame, uploads_table: str) -> tuple[DataFrame, DataFrame]:
-    """Append a batch of uploaded files' rows to the stored uploads folder; a rerun appends again."""
+    """Append a batch of uploaded files' rows to the stored uploads; a rerun appends again.
+
+    Returns the appended rows and the rejected files.
+    """
     rows, rejected = upload_rows(upload_files)
-    rows.write.mode("append").parquet(uploads_table)
-    return rows, rejected
+    return append_output(rows, uploads_table), rejected
 
 
-def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the stored upload files into a fresh uploads table and return the appended rows.
+def ingest_uploads(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Append the rows of the stored upload files to the uploads at ``target`` and return them.
 
-    Files not named *.bib are rejected whole and listed in a report beside the table.
+    Files not named *.bib are rejected whole and listed in a report of the run.
     """
     uploads = _files(spark, tables_dir).where(F.col("publisher") == "upload")
-    folder = run_dir(spark, "uploads")
-    _, rejected = append_uploads(uploads, f"{folder}/uploads")
-    rejected.write.parquet(f"{folder}/rejected_files")
-    return spark.read.parquet(f"{folder}/uploads")
+    appended, rejected = append_uploads(uploads, target or stored_table(spark, "uploads"))
+    rejected.write.parquet(f"{run_dir(spark, 'uploads')}/rejected_files")
+    return appended
 
 
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
