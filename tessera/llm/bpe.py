@@ -179,16 +179,13 @@ class Codec:
         return self.blob[places].tobytes().decode("utf-8", "replace")
 
 
-_codecs: dict[int, Codec] = {}
-
-
 def _codec(shared) -> Codec:
-    """This Python worker's codec for a broadcast vocabulary."""
-    key = hash(shared.value)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(shared.value)
-    return _codecs[key]
+    """The codec of this Python worker. It is kept with the broadcast vocabulary, so
+    that later tasks find the pieces that earlier ones have encoded."""
+    held = shared.value
+    if "codec" not in held:
+        held["codec"] = Codec(held["vocabulary"])
+    return held["codec"]
 
 
 class TextCodec:
@@ -200,7 +197,7 @@ class TextCodec:
 
     def __init__(self, spark: SparkSession, vocabulary_path: str):
         with open(vocabulary_path, encoding="utf-8") as f:
-            shared = spark.sparkContext.broadcast(f.read())
+            shared = spark.sparkContext.broadcast({"vocabulary": f.read()})
 
         @arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
