@@ -38,8 +38,8 @@ def neighbour_graph(unit: np.ndarray, links: int = GRAPH_LINKS) -> tuple[np.ndar
     """Both ends of the links from every vector to its nearest others."""
     links = min(links, len(unit) - 1)
     near = []
-    for start in range(0, len(unit), 1024):
-        closeness = unit[start:start + 1024] @ unit.T
+    for start in range(0, len(unit), 256):
+        closeness = unit[start:start + 256] @ unit.T
         closeness[np.arange(len(closeness)), np.arange(start, start + len(closeness))] = -np.inf
         near.append(np.argpartition(-closeness, links - 1, axis=1)[:, :links])
     return np.repeat(np.arange(len(unit)), links), np.concatenate(near).ravel()
@@ -185,19 +185,17 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
     filed and searched. The number of parts grows with the table, up to
     MAX_PARTS; a small table has a single part and is searched exactly.
     """
-    spark = vectors.sparkSession
     clean = vectors.where(usable()).select("vec_id", "embedding", is_query.alias("is_query"))
     parts = 1 << max(0, min(MAX_PARTS, clean.count() // PART_ROWS).bit_length() - 1)
     sample = clean.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect() if parts > 1 else []
-    shared = spark.sparkContext.broadcast(
-        learn_partitions(np.array([row["embedding"] for row in sample], np.float64), parts) if parts > 1 else None)
+    learned = learn_partitions(np.array([row["embedding"] for row in sample], np.float64), parts) if parts > 1 else None
 
     @arrow_udf(ArrayType(IntegerType()))
     def parts_of(embeddings: pa.Array, asked: pa.Array) -> pa.Array:
         if parts == 1 or not len(embeddings):
             return pa.array([[0]] * len(embeddings), pa.list_(pa.int32()))
         batch = np.array(embeddings.to_pylist(), np.float64)
-        chosen = shared.value.to_search(batch, coverage) if asked[0].as_py() else shared.value.home(batch)[:, None]
+        chosen = learned.to_search(batch, coverage) if asked[0].as_py() else learned.home(batch)[:, None]
         return pa.array([row.tolist() for row in chosen], pa.list_(pa.int32()))
 
     def dealt(rows: DataFrame, own: str, across: str) -> DataFrame:

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             rows = batch.to_struct_array()
-            sizes = np.cumsum(np.array([1 + (n or 0) for n in pa.compute.binary_length(batch.column(text)).to_pylist()]))
+            sizes = np.cumsum(np.array([1 + (n or 0) for n in pc.binary_length(batch.column(text)).to_pylist()]))
             first = 0
             while first < len(rows):
                 done = sizes[first - 1] if first else 0
@@ -119,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
             marks.append(np.packbits(hit).tobytes() if hit.any() else None)
         answer = pa.table({"chunk": table.column("chunk"), "hash_range": table.column("hash_range"),
                            "marks": pa.array(marks, pa.binary())})
-        return answer.filter(pa.compute.is_valid(answer.column("marks")))
+        return answer.filter(pc.is_valid(answer.column("marks")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -140,11 +140,10 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXT
 def scorer(docs: DataFrame, model: Model) -> Column:
     """A column with the score of ``docs.text``: 0 to 1, higher where label 1 is likelier.
     A NULL text scores as an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.scores(batch) for batch in batches(texts)]), pa.float64())
+        return pa.array(np.concatenate([model.scores(batch) for batch in batches(texts)]), pa.float64())
 
     return score(docs["text"])
 

@@ -14,7 +14,6 @@ that order by Zipf's law: the piece of rank r has a log probability of
 from __future__ import annotations
 
 import math
-import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -91,24 +90,20 @@ class PrefixTrie(dict):
         return score, tokens
 
 
-#: This Python worker's trie, by vocabulary.
-_tries: dict[str, PrefixTrie] = {}
-
-
 def token_counter(spark: SparkSession, pieces: dict[str, float]):
     """A column function that counts the tokens of whole texts.
 
     Pre-tokens are runs without white space, each with a word-start mark before it.
     A NULL text has no tokens.
     """
-    shared, vocabulary = spark.sparkContext.broadcast(pieces), uuid.uuid4().hex
+    shared = spark.sparkContext.broadcast({"pieces": pieces})
 
     @arrow_udf(LongType())
     def count(texts: pa.Array) -> pa.Array:
-        trie = _tries.get(vocabulary)
-        if trie is None:
-            _tries.clear()
-            trie = _tries[vocabulary] = PrefixTrie(shared.value)
+        held = shared.value  # one object per Python worker, so later tasks go on with the same trie
+        if "trie" not in held:
+            held["trie"] = PrefixTrie(held["pieces"])
+        trie = held["trie"]
         counts = [sum(map(trie.__getitem__, (text or "").split())) for text in texts.to_pylist()]
         return pa.array(counts, pa.int64())
 

@@ -7,10 +7,11 @@ words or all runs of words of a batch takes a few vector operations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BATCH_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -39,15 +40,16 @@ def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mixed((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), len(values) + 1)[starts])
 
 
-def batches(texts: pa.Array) -> list[list[bytes]]:
+def batches(texts: pa.Array) -> Iterator[list[bytes]]:
     """An Arrow array of texts as UTF-8 (NULL as empty), in runs of about BATCH_BYTES.
 
     Work on one run at a time bounds the memory that arrays over its words take.
+    An empty array gives one empty run.
     """
-    rows = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-    ends = np.cumsum([len(t) for t in rows])
-    cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1
-    return [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)], strict=True)]
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES)) + 1
+    for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)], strict=True):
+        yield [t or b"" for t in texts.slice(first, last - first).cast(pa.binary()).to_pylist()]
 
 
 class Words:
