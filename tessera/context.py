@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,15 +40,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None when it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def ship_by_value(module) -> None:
     """Send the functions of ``module`` to executors by value.
 
@@ -72,11 +62,7 @@ def spread_narrow_input(df: DataFrame, min_partitions: int | None = None) -> Dat
     large inputs never pay for the extra shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if splits >= target else df.repartition(target)
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -43,7 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(m.select(F.col("u").alias("src"), F.col("m").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the least node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of
@@ -57,17 +57,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     e = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
     e_n = e.count()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         after = _small_star(_large_star(e)).checkpoint()
         after_n = after.count()
         # Both are distinct edge sets: a different size proves a change; equal
         # sizes and no new edge mean none.
         changed = after_n != e_n or after.exceptAll(e).limit(1).count() > 0
         e, e_n = after, after_n
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its least node.
     best = _symmetric(e).groupBy("u").agg(F.min("v").alias("mn"))
     distinct_nodes = nodes.select("node").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Copies of each lookup key in the any-key join, over which a hot key's rows spread.
 SALTS = 8
+NULL_SPREAD = 1_024
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str],
@@ -130,6 +131,9 @@ def existence_split(requests: DataFrame, known: DataFrame, key: str, known_key:
     """
     known_key = known_key or key
     keys = known.select(F.col(known_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    keys = keys.withColumn("_hit", F.lit(True))
-    out = requests.join(keys, requests[key] == keys["_key"], "left")
+    keys = keys.withColumn("_hit", F.lit(True)).withColumn("_spread", F.lit(0))
+    # Requests without a key match nothing; a number of their own keeps them from meeting in one task.
+    own = F.pmod(F.xxhash64(*[F.col(c) for c in requests.columns]), F.lit(NULL_SPREAD)).cast("int")
+    asked = requests.withColumn("_asked", F.when(F.col(key).isNull(), own).otherwise(0))
+    out = asked.join(keys, (asked[key] == keys["_key"]) & (asked["_asked"] == keys["_spread"]), "left")
     return out.select(*requests.columns, F.coalesce(F.col("_hit"), F.lit(False)).alias(flag))

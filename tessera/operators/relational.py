@@ -72,20 +72,25 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], then: Sequence[str] = ()) -> DataFrame:
     """Keep, per key, the row that sorts first by ``order``; NULL keys form one group.
 
-    ``order`` entries are ascending sort expressions, compared left to right.
+    ``order`` entries are ascending sort expressions, compared left to right, and
+    after them the columns ``then``, ascending with NULLs last. These pass through
+    the shuffle once, as a part of the sort value from which the row is rebuilt.
     Implemented as a grouped minimum over a struct of the order expressions
     followed by the row, so map-side partial aggregation shrinks a hot key to
     one row per input partition before the shuffle; no task ever holds a whole
     group. The result is independent of input order whenever ``order`` plus
     the row is a total order.
     """
-    payload = [c for c in df.columns if c not in keys]
+    payload = [c for c in df.columns if c not in keys and c not in then]
     sort_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    best = F.min(F.struct(*sort_fields, F.struct(*payload).alias("_row"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best._row.*").select(*df.columns)
+    for i, c in enumerate(then):
+        sort_fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_t{i}")]
+    best = F.min(F.struct(*sort_fields, *[F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)])).alias("_best")
+    place = {c: f"_best._t{i}" for i, c in enumerate(then)} | {c: f"_best._p{i}" for i, c in enumerate(payload)}
+    return df.groupBy(*keys).agg(best).select(*[F.col(place.get(c, c)).alias(c) for c in df.columns])
 
 
 def nulls_last(c: Column | str) -> list[Column]:

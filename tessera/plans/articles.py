@@ -27,7 +27,7 @@ from tessera.functions import (
     upper_trim,
 )
 from tessera.operators.joins import any_key_join, outer_key_join
-from tessera.operators.relational import first_per_key, nulls_last, rank_of
+from tessera.operators.relational import first_per_key, rank_of
 from tessera.sinks.stored import replace_output, stored_table
 
 # Publisher codes of the export tables and the source label each gets.
@@ -213,10 +213,8 @@ def enrich_matches(matches: DataFrame) -> DataFrame:
         "match_kind",
     )
     order = [rank_of("source", SOURCE_ORDER), rank_of("match_kind", MATCH_ORDER)]
-    for c in ENRICHED_COLUMNS:
-        if c not in ("title", "year"):
-            order += nulls_last(c)
-    return first_per_key(scored, ["title", "year"], order).select(*ENRICHED_COLUMNS)
+    rest = [c for c in ENRICHED_COLUMNS if c not in ("title", "year")]
+    return first_per_key(scored, ["title", "year"], order, rest).select(*ENRICHED_COLUMNS)
 
 
 def enrich_articles(entries: DataFrame, scimago_rank: DataFrame, jcr_rank: DataFrame,

@@ -50,7 +50,8 @@ def journal_graph(journals: DataFrame, corpus: DataFrame) -> tuple[DataFrame, Da
 def journal_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each journal name key and ISSN with the least node of its identity cluster."""
     e, s, j = A._inputs(spark, tables_dir)
-    nodes, edges = journal_graph(A.journals_from_rankings(s, j), A.corpus_from_entries(e))
+    nodes, edges = journal_graph(A.journals_from_rankings(s, j), A.with_journal_key(A.conform_entries(e))
+                                 .select("issn", "journal_title_key").distinct())
     return connected_components(nodes, edges)
 
 
