@@ -28,7 +28,8 @@ from tessera.functions import (
 )
 from tessera.operators.joins import any_key_join, outer_key_join
 from tessera.operators.relational import first_per_key, rank_of
-from tessera.sinks.stored import replace_output, stored_table
+from tessera.operators.upsert import INSERT, UPDATE
+from tessera.sinks.stored import current_output, replace_output, stored_table
 
 # Publisher codes of the export tables and the source label each gets.
 PUBLISHER_SOURCES = {"acm": "acm", "ieee": "ieee", "science_direct": "science direct"}
@@ -292,6 +293,21 @@ def enriched_articles(spark: SparkSession, tables_dir: str, target: str | None =
     return replace_output(enriched_articles_frame(spark, tables_dir), target or stored_table(spark, "enriched_articles"))
 
 
+def refresh_articles(current: DataFrame, target: str) -> DataFrame:
+    """Bring the stored articles at ``target`` up to ``current`` and return what changed.
+
+    One row per (title, year) that the stored table lacked (action INSERT) or held with
+    another value (UPDATE); NULL equals NULL. A second run with the same articles
+    returns nothing.
+    """
+    spark = current.sparkSession
+    stored = current_output(spark, target).select(F.struct(*ENRICHED_COLUMNS).alias("old"))
+    new = replace_output(current.select(*ENRICHED_COLUMNS), target)
+    same = F.col("title").eqNullSafe(F.col("old.title")) & F.col("year").eqNullSafe(F.col("old.year"))
+    action = F.when(F.col("old").isNull(), INSERT).when(~F.col("old").eqNullSafe(F.struct(*ENRICHED_COLUMNS)), UPDATE)
+    return new.join(stored, same, "left").select(action.alias("action"), *ENRICHED_COLUMNS).where("action IS NOT NULL")
+
+
 def enriched_articles_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variant where only articles with both an ISSN and a journal name may match."""
     return enriched_articles_frame(spark, tables_dir, strict=True)

@@ -26,6 +26,19 @@ def test_enriched_articles_are_replaced(spark, tmp_path):
     assert current_output(spark, target).count() == again.count() == first
 
 
+def test_refresh_returns_what_changed(spark, tmp_path):
+    target = str(tmp_path / "articles")
+    before = articles.enriched_articles(spark, data_dir("sf0.001"), target)
+    changed = before.where("year IS NULL OR year <> 2001").withColumn(
+        "url", F.when(F.col("year") == 2002, F.lit("new")).otherwise(F.col("url")))
+    extra = before.where("year = 2003").withColumn("title", F.concat(F.lit("new "), F.coalesce("title", F.lit(""))))
+    current = changed.unionByName(extra)
+    actions = {r["action"]: r["count"] for r in articles.refresh_articles(current, target).groupBy("action").count().collect()}
+    assert actions == {"INSERT": extra.count(), "UPDATE": before.where("year = 2002").count()}
+    assert normalise(current_output(spark, target).collect()) == normalise(current.collect())
+    assert articles.refresh_articles(current, target).count() == 0
+
+
 def test_uploads_are_appended(spark, tmp_path):
     target = str(tmp_path / "uploads")
     first = ingest.ingest_uploads(spark, data_dir("sf0.001"), target).count()
