@@ -4,6 +4,7 @@ reports on stored data."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -126,3 +127,44 @@ def test_predicates_on_scores_spare_uploads(spark):
     assert rows.where((F.col("source") != search.UPLOAD_SOURCE) & ~(F.coalesce("scimago_value", F.lit(0.0)) > 0.5)).count() == 0
     with pytest.raises(ValueError):
         search.search_by_predicates(spark, data_dir("sf0.001"), [("url", "=", "x")])
+
+
+def test_search_log_holds_accepted_requests_once(spark, tmp_path):
+    folder, target = data_dir("sf0.001"), str(tmp_path / "log")
+    rows = search.search_log(spark, folder, target).collect()
+    requests = {r["request_id"]: r for r in spark.read.parquet(f"{folder}/search_requests.parquet").collect()}
+    logged = {r["metadata_id"] for r in spark.read.parquet(f"{folder}/search_log.parquet").collect()}
+    ids = [r["metadata_id"] for r in rows]
+    assert len(set(ids)) == len(ids) and not logged & set(ids)
+    named = {r["metadata_id"] for r in requests.values() if r["metadata_id"] and r["metadata_id"].strip()} - logged
+    blank = [i for i, r in requests.items() if not (r["metadata_id"] or "").strip()]
+    assert len(rows) == len(named) + len(blank)
+    some = rows[0]["request_id"]
+    found = search.federated_search(spark, folder).where(F.col("request_id") == some).groupBy("origin").count().collect()
+    counts = {r["origin"]: r["count"] for r in found}
+    assert (rows[0]["database_total"], rows[0]["ieee_api_total"]) == (counts.get("database", 0), counts.get("ieee", 0))
+    assert appended_rows(spark, target).count() == len(rows)
+
+
+def test_entries_become_columns_and_errors_are_counted(spark, tmp_path):
+    files = [(1, "a.bib", "@article{k, title={T}, note={n}}\n@book{cut", "upload"), (2, "b.bib", "@misc{m, year=2001}", "upload")]
+    spark.createDataFrame(files, "file_id long, file_name string, body string, publisher string").write.parquet(str(tmp_path / "bib_files.parquet"))
+    columns = ingest.entries_to_columns(spark, str(tmp_path))
+    assert {"title", "note", "year"} <= set(columns.columns)
+    assert {(r["title"], r["note"], r["year"]) for r in columns.collect()} >= {("T", "n", None), (None, None, "2001")}
+    errors = ingest.bib_parse_errors(spark, str(tmp_path)).collect()
+    assert [(r["file_id"], r["entries"], r["errors"]) for r in errors] == [(1, 2, 1)]
+
+
+def test_catalog_table_modes(spark):
+    from tessera.sinks.tables import load_catalog_table
+
+    name = f"modes_{uuid.uuid4().hex}"
+    rows = spark.range(3)
+    load_catalog_table(rows, name, "fail")
+    with pytest.raises(Exception, match="exist"):
+        load_catalog_table(rows, name, "fail")
+    load_catalog_table(rows, name, "append")
+    assert spark.table(name).count() == 6
+    load_catalog_table(spark.range(2), name, "replace")
+    assert spark.table(name).count() == 2
