@@ -205,7 +205,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
                                                F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across))
 
     filed = clean.select("vec_id", "embedding", F.explode(parts_of("embedding", F.lit(False))).alias("part"))
-    asked = clean.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"), F.explode(parts_of("embedding", F.lit(True))).alias("part"))
+    asked = clean.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"),
+                                           F.explode(parts_of("embedding", F.lit(True))).alias("part"))
     blocks = [part.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias(name)) for part, name in (
         (filed, "row_blocks"), (asked, "query_blocks"))]
     sizes = F.broadcast(blocks[0].join(blocks[1], "part"))  # a row per part: MAX_PARTS at most
