@@ -33,8 +33,8 @@ def folder_scan(spark: SparkSession, folder: str, name_glob: str | None = None)
 
 
 def csv_scan(spark: SparkSession, path: str, sep: str = ";", header: bool = True) -> DataFrame:
-    """Delimited UTF-8 text with a header row; every column read as text."""
-    return spark.read.csv(path, sep=sep, header=header, escape='"', inferSchema=False)
+    """Delimited UTF-8 text with a header row; every column read as text. Quoted values may hold line breaks."""
+    return spark.read.csv(path, sep=sep, header=header, escape='"', inferSchema=False, multiLine=True)
 
 
 def csv_scan_declared(spark: SparkSession, path: str, schema: str, sep: str = ";") -> DataFrame:
