@@ -32,7 +32,7 @@ from pyspark.sql.functions import arrow_udf
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Pieces whose encoding a task remembers before it starts afresh (about 150 bytes each).
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 700_000
 FOREVER = 1 << 40
 
 
