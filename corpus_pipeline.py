@@ -30,8 +30,12 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group of near copies, by shingles of five words.
+
+    What is dropped here is lost for training, so the limit is stricter than the
+    four-word one that only reports groups.
+    """
+    return near_duplicates.drop_near_duplicates(docs, shingle_words=5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Groups of documents whose texts are near copies of each other.
 
-Two documents are linked if their sets of four-word shingles have a Jaccard
-similarity of at least 0.8; a group is everything that links reach.
+Two documents are linked if their sets of shingles (runs of words, four unless the
+caller says otherwise) have a Jaccard similarity of at least 0.8; a group is
+everything that links reach. Longer shingles make the same limit stricter, since
+one changed word then touches more of them.
 
 Candidates come from MinHash tables with tensored keys. A plain scheme of L tables
 needs L separate sets of hash functions. Here there are two small collections of
@@ -43,16 +45,16 @@ HASH_BITS = 44
 SEEDS = mixed(np.arange(1, 2 * ROWS * HALVES + 2, dtype=np.uint64))
 
 
-def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: list[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts: (index of the text, hash), sorted by both.
 
-    A-Z are lower-cased. A text of one to three words has one shingle, all of it.
+    A-Z are lower-cased. A text shorter than a shingle has one, all of it.
     Hashes have 44 bits, enough to tell the shingles of two texts apart.
     """
     words = Words([t.lower() for t in texts])
-    first, hashes = words.runs(SHINGLE_WORDS)
+    first, hashes = words.runs(shingle_words)
     sizes = np.diff(words.firsts)
-    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS))
+    short = np.flatnonzero((sizes > 0) & (sizes < shingle_words))
     whole = rolling(words.hashes, words.firsts[short], words.firsts[short + 1])
     text = np.concatenate([words.text[first], short]).astype(np.uint64)
     found = np.unique(text << np.uint64(HASH_BITS) | np.concatenate([hashes, whole]) >> np.uint64(64 - HASH_BITS))
@@ -63,28 +65,31 @@ SKETCH = StructType([StructField("node", LongType()), StructField("n_shingles",
                      StructField("left", ArrayType(LongType())), StructField("right", ArrayType(LongType()))])
 
 
-@arrow_udf(SKETCH)
-def sketch(texts: pa.Array) -> pa.Array:
-    """Per text: a hash of its shingle set (NULL if empty), the set's size and the half keys."""
-    parts = []
-    for batch in batches(texts):
-        text, shingles = shingle_sets(batch)
-        sizes = np.bincount(text, minlength=len(batch))
-        full = np.flatnonzero(sizes)
-        starts = (np.cumsum(sizes) - sizes)[full]
-        nodes = np.zeros(len(batch), np.uint64)
-        halves = np.zeros((2 * HALVES, len(batch)), np.uint64)
-        if len(full):
-            nodes[full] = mixed(np.add.reduceat(mixed(shingles ^ SEEDS[-1]), starts))
-            for i, seed in enumerate(SEEDS[:-1]):
-                least = np.minimum.reduceat(mixed(shingles ^ seed), starts)
-                halves[i // ROWS, full] = mixed(halves[i // ROWS, full] + least)
-        flat = [pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(side.T).view(np.int64).ravel()), HALVES)
-                .cast(pa.list_(pa.int64())) for side in (halves[:HALVES], halves[HALVES:])]
-        parts.append(pa.StructArray.from_arrays(
-            [pa.array(nodes.view(np.int64), mask=sizes == 0), pa.array(sizes.astype(np.int64)), *flat],
-            names=[f.name for f in SKETCH]))
-    return pa.concat_arrays(parts)
+def _sketch(shingle_words: int):
+    """A column function from a text to a hash of its shingle set (NULL if empty), the set's size and the half keys."""
+    @arrow_udf(SKETCH)
+    def sketch(texts: pa.Array) -> pa.Array:
+        parts = []
+        for batch in batches(texts):
+            text, shingles = shingle_sets(batch, shingle_words)
+            sizes = np.bincount(text, minlength=len(batch))
+            full = np.flatnonzero(sizes)
+            starts = (np.cumsum(sizes) - sizes)[full]
+            nodes = np.zeros(len(batch), np.uint64)
+            halves = np.zeros((2 * HALVES, len(batch)), np.uint64)
+            if len(full):
+                nodes[full] = mixed(np.add.reduceat(mixed(shingles ^ SEEDS[-1]), starts))
+                for i, seed in enumerate(SEEDS[:-1]):
+                    least = np.minimum.reduceat(mixed(shingles ^ seed), starts)
+                    halves[i // ROWS, full] = mixed(halves[i // ROWS, full] + least)
+            flat = [pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(side.T).view(np.int64).ravel()), HALVES)
+                    .cast(pa.list_(pa.int64())) for side in (halves[:HALVES], halves[HALVES:])]
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(nodes.view(np.int64), mask=sizes == 0), pa.array(sizes.astype(np.int64)), *flat],
+                names=[f.name for f in SKETCH]))
+        return pa.concat_arrays(parts)
+
+    return sketch
 
 
 def _sets(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
@@ -155,14 +160,14 @@ class HashFilter:
         return pa.array((self.bitmap.value[places >> 6] >> (places & 63) & 1).astype(bool))
 
 
-def _packed_shingles(wanted: HashFilter):
+def _packed_shingles(wanted: HashFilter, shingle_words: int):
     """A column function from (hash of a text, text) to its packed shingle set; NULL where the hash is not wanted."""
     @arrow_udf(BinaryType())
     def pack(keys: pa.Array, texts: pa.Array) -> pa.Array:
         chosen = wanted.look_up(keys)
         packed = []
         for batch in batches(texts.filter(chosen)):
-            text, shingles = shingle_sets(batch)
+            text, shingles = shingle_sets(batch, shingle_words)
             packed += [part.tobytes() for part in np.split(shingles, np.searchsorted(text, np.arange(1, len(batch))))][:len(batch)]
         place = np.cumsum(chosen.to_numpy(zero_copy_only=False)) - 1
         return pa.array(packed, pa.binary()).take(pa.array(place, mask=~chosen.to_numpy(zero_copy_only=False)))
@@ -215,7 +220,7 @@ def _links(canopies: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     return to_centre.unionByName(within)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Assign every row of ``docs`` (doc_id, text) to its group of near copies.
 
     Returns doc_id, text_key (a hash of the text), n_shingles, component_id (the
@@ -228,7 +233,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    keyed.select("doc_id", "text_key", sketch("text").alias("sketch")).select("doc_id", "text_key", "sketch.*").write.parquet(
+    keyed.select("doc_id", "text_key", _sketch(shingle_words)("text").alias("sketch")).select("doc_id", "text_key", "sketch.*").write.parquet(
         f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
 
@@ -236,7 +241,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches.join(canopies.select("node").distinct(), "node").groupBy("node").agg(F.min("text_key").alias("text_key")).write.parquet(
         f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted")
-    shingles = _packed_shingles(HashFilter(wanted, "text_key"))("text_key", "text").alias("shingles")
+    shingles = _packed_shingles(HashFilter(wanted, "text_key"), shingle_words)("text_key", "text").alias("shingles")
     (keyed.select("text_key", shingles).where("shingles IS NOT NULL").join(wanted, "text_key").select("node", "shingles")
      .dropDuplicates(["node"]).write.parquet(f"{folder}/sets"))
     _links(canopies, spark.read.parquet(f"{folder}/sets"), folder).write.parquet(f"{folder}/links")
@@ -254,12 +259,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     (F.col("node").isNull() | (this == F.col("least"))).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group of near copies, with its columns unchanged.
 
     Rows equal in doc_id and text count as one document.
     """
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    kept = near_duplicates(docs, shingle_words).where("kept").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     rows = docs.select(own, F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
     return (rows.join(kept.withColumnsRenamed({"id": "kept_id", "key": "kept_key"}),
