@@ -63,8 +63,9 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 words; see :func:`tessera.llm.packing.pack_documents`."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    """Pack all documents into sequences of 2,048 words, near copies apart; see :func:`tessera.llm.packing.pack_documents`."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, clusters=near_duplicates.near_duplicates(docs))
 
 
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

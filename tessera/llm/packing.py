@@ -1,8 +1,8 @@
 """Packing of documents into training sequences of a fixed length.
 
 Each document goes where it leaves the least room unused (best fit, longest
-documents first), but never next to a document of the same source or to a copy of
-itself. A bin carries a bitmap of the sources and one of the duplicate clusters it
+documents first), but never next to a document of the same source or of
+the same duplicate cluster. A bin carries a bitmap of the sources and one of the duplicate clusters it
 holds. Bins are ordered by the room left in them: the search starts at the first
 that is large enough and goes on to the next larger until one is compatible.
 
@@ -58,15 +58,20 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return places
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard_docs: int = SHARD_DOCS) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard_docs: int = SHARD_DOCS,
+                   clusters: DataFrame | None = None) -> DataFrame:
     """Assign every word of ``docs`` (doc_id, text, source) to a place in a bin of ``capacity`` words.
 
     Returns one row per piece: doc_id, piece (from 0), first_word and n_words of the
     piece in its document, bin_id, and position, the piece's first place in the bin.
     A document longer than a bin fills whole bins and packs its rest like any other
     document. Documents without words (or with a NULL text) have one row without a
-    bin. Documents with the same text never share a bin; NULL sources are compatible
-    with all. Repeated rows are packed as separate documents, other columns ignored.
+    bin. NULL sources are compatible with all. Repeated rows are packed as separate
+    documents, other columns ignored.
+
+    Documents of one duplicate cluster never share a bin. ``clusters`` names them: it
+    has doc_id, text_key and component_id as :func:`tessera.llm.near_duplicates.near_duplicates`
+    returns them. Without it, or where component_id is NULL, only equal texts are a cluster.
     """
     spark = docs.sparkSession
     staged = f"{run_dir(spark, 'packing')}/sizes"
@@ -74,6 +79,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard_docs: int =
                 F.coalesce(F.regexp_count("text", F.lit(r"[^ \x09-\x0D]+")), F.lit(0)).cast("long").alias("size")).write.parquet(staged)
     sizes = spark.read.parquet(staged)
     shards = -(-sizes.count() // shard_docs)
+    if clusters is not None:
+        # Joined to the sizes, so that no text has to move.
+        named = clusters.where("component_id IS NOT NULL").select(
+            F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.xxhash64("component_id").alias("named")).distinct()
+        sizes = (sizes.join(named, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("cluster") == F.col("key")), "left")
+                 .withColumn("cluster", F.coalesce("named", "cluster")).drop("id", "key", "named"))
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("rest", "descending"), ("place", "ascending")])

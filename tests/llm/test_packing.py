@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+from tessera.llm import jobs
 from tessera.llm.packing import best_fit, pack_documents
 
 from .conftest import prose
@@ -36,3 +37,13 @@ def test_odd_rows(odd_documents, no_documents):
     assert sum(r["n_words"] for r in rows if r["doc_id"] == 8) == 60_000
     assert len({r["bin_id"] for r in rows if r["n_words"] == 80}) == 4
     assert pack_documents(no_documents).count() == 0
+
+
+def test_near_copies_are_kept_apart(spark, documents, tmp_path):
+    words = prose(1, 100).split()
+    texts = [" ".join([*words[:i * 9], "changed", *words[i * 9 + 1:]]) for i in range(6)]
+    docs = documents([(i, t, f"s{i}") for i, t in enumerate([*texts, prose(2, 100), prose(3, 100)])])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    bins = {r["doc_id"]: r["bin_id"] for r in jobs.pack_documents(spark, str(tmp_path)).collect()}
+    assert len({bins[i] for i in range(6)}) == 6
+    assert len(set(bins.values())) == 6  # the other documents share
