@@ -6,9 +6,13 @@ Words that occur exactly once in both are anchors; the longest increasing
 subsequence of them is kept, and the gaps between anchors are aligned in the same
 way. The share of the template's words that find a partner is the coverage.
 
-A passage becomes a candidate if it holds one of the template's longest words. As
-many of these are looked for as it takes for no passage of sufficient coverage to
-do without all of them.
+Coverage alone cannot tell "BSD License" from "MIT License". So every word that
+identifies the licence (its name, variant and version) must be found too, and no word
+of another variant may stand between them.
+
+A passage becomes a candidate if it holds the first identifying word. For a template
+without any, as many of its longest words are looked for as it takes for no passage
+of sufficient coverage to do without all of them.
 """
 
 from __future__ import annotations
@@ -25,18 +29,25 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 COVERAGE = 0.8
-#: Short notices by SPDX identifier.
+#: Notices by SPDX identifier. Braces mark the words that tell a licence from its relatives.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
+    "Apache-2.0": ("Licensed under the {Apache} License, Version {2.0}",),
+    "BSD-2-Clause": ("Use of this source code is governed by a {BSD 2-Clause license}",),
+    "BSD-3-Clause": ("Use of this source code is governed by a {BSD}-style {license}",
+                     "Use of this source code is governed by a {BSD 3-Clause license}"),
+    "CC-BY-4.0": ("Licensed under {CC BY 4.0}",),
+    "CC-BY-NC-4.0": ("Licensed under {CC BY-NC 4.0}",),
+    "CC-BY-SA-4.0": ("Licensed under {CC BY-SA 4.0}",),
+    "GPL-2.0": ("This work is licensed under the {GNU General Public License}, version {2}",),
+    "GPL-3.0": ("This work is licensed under the {GNU General Public License}, version {3}",),
+    "MIT": ("Released under the {MIT License}",),
+    "MPL-2.0": ("Subject to the terms of the {Mozilla Public License}, version {2.0}",),
 }
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+#: Between identifying words, these make it another licence.
+VARIANTS = frozenset(b"affero attribution lesser library nc nd noncommercial noderivatives noderivs sa sharealike".split()) | {
+    b"%d" % n for n in range(10)}
+#: A "v" before a number is a word of its own: "v2.0".
+WORD = re.compile(rb"v(?=[0-9])|[0-9A-Za-z\x80-\xff]+")
 
 
 def align(a: list, b: list) -> list[tuple[int, int]]:
@@ -77,64 +88,97 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+class Template:
+    """The words of a notice; those marked by braces identify the licence."""
+
+    def __init__(self, license_id: str, text: str, coverage: float):
+        self.license, self.words, self.named = license_id, [], []
+        marked = False
+        for token in re.findall(rb"[{}]|" + WORD.pattern, text.lower().encode()):
+            if token in b"{}":
+                marked = token == b"{"
+                continue
+            if marked:
+                self.named.append(len(self.words))
+            self.words.append(token)
+        # Words that a passage of this coverage may lack.
+        spare = len(self.words) - math.ceil(coverage * len(self.words) - 1e-9)
+        self.distinct = frozenset(self.words)
+        self.least_distinct = len(self.distinct) - spare
+        by_length = sorted(self.distinct, key=lambda w: (-len(w), w))
+        self.signs = [self.words[self.named[0]]] if self.named else by_length[:spare + 1]
+
+    def is_named(self, passage: list[bytes], pairs: list[tuple[int, int]]) -> bool:
+        """Whether all identifying words are matched, with no word of another variant or version between them."""
+        places = {j: i for i, j in pairs}
+        if not all(j in places for j in self.named):
+            return False
+        matched = set(places.values())
+        return not self.named or not any(
+            passage[i] in VARIANTS and i not in matched for i in range(places[self.named[0]], places[self.named[-1]]))
+
+
 class NoticeFinder:
     """Finds templates in texts; see :func:`scan_licenses`."""
 
-    def __init__(self, templates: dict[str, str], coverage: float):
+    def __init__(self, templates: dict[str, tuple[str, ...]], coverage: float):
         self.coverage = coverage
-        self.templates = {name: WORD.findall(text.lower().encode()) for name, text in templates.items()}
-        self.owners: dict[bytes, list[str]] = {}
-        for name, words in self.templates.items():
-            # Words that a passage of this coverage may lack, and one more.
-            needed = len(words) - math.ceil(coverage * len(words)) + 1
-            for word in sorted(dict.fromkeys(words), key=lambda w: (-len(w), w))[:needed]:
-                self.owners.setdefault(word, []).append(name)
+        self.owners: dict[bytes, list[Template]] = {}
+        for name, texts in templates.items():
+            for text in texts:
+                template = Template(name, text, coverage)
+                for sign in template.signs:
+                    self.owners.setdefault(sign, []).append(template)
         longest_first = sorted(self.owners, key=len, reverse=True)
         self.signs = re.compile(rb"(?<![0-9a-z\x80-\xff])(?:" + b"|".join(longest_first) + rb")(?![0-9a-z\x80-\xff])")
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
-        """(template, coverage, start, end in bytes), the best of those that overlap, in order."""
+        """(license, coverage, start, end in bytes), the fullest of those that overlap, in order."""
         data = text.encode().lower()
-        found = []
-        for sign in self.signs.finditer(data):
-            for name in self.owners[sign[0]]:
-                template = self.templates[name]
-                before, after = self._around(data, sign, len(template))
-                words = [*before, sign, *after]
-                # Nothing further from the sign than the template is long belongs to it.
-                place = template.index(sign[0])
-                words = words[max(0, len(before) - place - 2):len(before) + len(template) - place + 2]
-                pairs = align([w[0] for w in words], template)
-                share = len(pairs) / len(template)
-                if share >= self.coverage:
-                    found.append((name, share, words[pairs[0][0]].start(), words[pairs[-1][0]].end()))
-        found.sort(key=lambda m: (-m[1], -len(self.templates[m[0]]), m[2], m[0]))
+        if not self.signs.search(data):
+            return []
+        places = [m.span() for m in WORD.finditer(data)]
+        words = [data[start:end] for start, end in places]
+        found = set()
+        for at, word in enumerate(words):
+            for template in self.owners.get(word, ()):
+                match = self._match(words, at, template)
+                if match:
+                    n, first, last = match
+                    found.add((-n, -n / len(template.words), places[first][0], places[last][1], template.license))
         best: list[tuple[str, float, int, int]] = []
-        for match in found:
-            if all(match[3] <= other[2] or match[2] >= other[3] for other in best):
-                best.append(match)
+        for _, share, start, end, name in sorted(found):
+            if all(end <= other[2] or start >= other[3] for other in best):
+                best.append((name, -share, start, end))
         return sorted(best, key=lambda m: m[2])
 
-    @staticmethod
-    def _around(data: bytes, sign: re.Match, words: int) -> tuple[list[re.Match], list[re.Match]]:
-        """Up to ``words`` + 2 words on either side of a sign."""
-        reach = 24 * (words + 2)
-        before = list(WORD.finditer(data, max(0, sign.start() - reach), sign.start()))
-        after = list(WORD.finditer(data, sign.end(), min(len(data), sign.end() + reach)))
-        return before[-words - 2:], after[:words + 2]
+    def _match(self, words: list[bytes], at: int, template: Template) -> tuple[int, int, int] | None:
+        """The number of words matched around the sign at ``at``, and the places of the first and last."""
+        size, place, best = len(template.words), template.words.index(words[at]), None
+        for extra in (2,):
+            start = max(0, at - place - extra)
+            passage = words[start:at - place + size + extra]
+            if len(template.distinct.intersection(passage)) < template.least_distinct:
+                continue
+            pairs = align(passage, template.words)
+            if (len(pairs) >= self.coverage * size - 1e-9 and (best is None or len(pairs) > best[0])
+                    and template.is_named(passage, pairs)):
+                best = len(pairs), start + pairs[0][0], start + pairs[-1][0]
+        return best
 
 
 MATCHES = ArrayType(StructType([StructField("license", StringType()), StructField("coverage", DoubleType()),
                                 StructField("start", IntegerType()), StructField("length", IntegerType())]))
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] = NOTICES, coverage: float = COVERAGE) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = NOTICES, coverage: float = COVERAGE) -> DataFrame:
     """Find licence notices in the whole texts of ``docs`` (doc_id, text).
 
     Returns doc_id and licenses, an array of (license, coverage, start, length) in
     text order; places count characters from 0. At least ``coverage`` of the words of
     a template must be present in order, whatever their case and the marks between
-    them. Of notices that overlap, the one covered best counts. The array is empty
+    them, and all words that it has in braces. Of notices that overlap, the one with
+    the most words found counts. The array is empty
     where nothing is found, the text is empty or NULL. Repeated rows and NULL ids are
     kept, other columns ignored.
     """

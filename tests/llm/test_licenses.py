@@ -1,7 +1,9 @@
 import difflib
 import random
 
-from tessera.llm.licenses import align, scan_licenses
+import pytest
+
+from tessera.llm.licenses import COVERAGE, NOTICES, NoticeFinder, align, scan_licenses
 
 from .conftest import prose
 
@@ -28,3 +30,17 @@ def test_notices_in_texts(documents, odd_documents, no_documents):
                      [("MIT", "Released under the MIT License")] * 2, [], []]
     assert all(r["licenses"] == [] for r in scan_licenses(odd_documents).collect())
     assert scan_licenses(no_documents).count() == 0
+
+
+@pytest.mark.parametrize(("text", "license_id"), [
+    ("Released under the BSD License", None), ("Released under the Apache License", None),
+    ("Released under the MIT No Attribution License", None), ("Licensed under the MIT License", "MIT"),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3", None),
+    ("Licensed under CC BY 3.0", None), ("Licensed under CC BY-NC-SA 4.0", None), ("Licensed under CC BY-ND 4.0", None),
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("Licensed under the Apache License v2.0", "Apache-2.0"),
+    ("Licensed under the Apache License, Version 1.1", None),
+])
+def test_identifying_words_decide(text, license_id):
+    found = NoticeFinder(NOTICES, COVERAGE).find(f"{prose(1, 30)}. {text}. {prose(2, 30)}")
+    assert [m[0] for m in found] == ([license_id] if license_id else [])
