@@ -4,7 +4,7 @@ A notice is rarely quoted letter by letter: a name is put in, a word is left out
 line is broken. So each candidate passage is aligned with the notice's template.
 Words that occur exactly once in both are anchors; the longest increasing
 subsequence of them is kept, and the gaps between anchors are aligned in the same
-way. The share of the template's words that find a partner is the coverage.
+way. In a gap without anchors, repeated words are matched too. The share of the template's words that find a partner is the coverage.
 
 Coverage alone cannot tell "BSD License" from "MIT License". So every word that
 identifies the licence (its name, variant and version) must be found too, and no word
@@ -29,6 +29,8 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 COVERAGE = 0.8
+#: Words put into a notice on either side of its sign, as a multiple of its own length.
+REACH = 4
 #: Notices by SPDX identifier. Braces mark the words that tell a licence from its relatives.
 NOTICES = {
     "Apache-2.0": ("Licensed under the {Apache} License, Version {2.0}",),
@@ -69,6 +71,11 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
             edges = [(a_from - 1, b_from - 1), *anchors, (a_to, b_to)]
             matched += anchors
             ranges += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:], strict=False) if k - i > 1 and m - j > 1]
+        else:  # the longest common subsequence: later places first, so that no word is matched twice
+            places: dict = {}
+            for i in range(b_to - 1, b_from - 1, -1):
+                places.setdefault(b[i], []).append(i)
+            matched += _increasing([(i, j) for i in range(a_from, a_to) for j in places.get(a[i], ())])
     return sorted(matched)
 
 
@@ -153,17 +160,28 @@ class NoticeFinder:
         return sorted(best, key=lambda m: m[2])
 
     def _match(self, words: list[bytes], at: int, template: Template) -> tuple[int, int, int] | None:
-        """The number of words matched around the sign at ``at``, and the places of the first and last."""
+        """The number of words matched around the sign at ``at``, and the places of the first and last.
+
+        A close passage comes first, so that a complete notice is not mixed up with its
+        neighbours. Wider ones find notices with words put in.
+        """
         size, place, best = len(template.words), template.words.index(words[at]), None
-        for extra in (2,):
+        for extra in (2, size, REACH * size):
             start = max(0, at - place - extra)
             passage = words[start:at - place + size + extra]
             if len(template.distinct.intersection(passage)) < template.least_distinct:
                 continue
             pairs = align(passage, template.words)
+            # A single word far from the rest is not part of the notice.
+            while len(pairs) > 1 and pairs[1][0] - pairs[0][0] > size:
+                del pairs[0]
+            while len(pairs) > 1 and pairs[-1][0] - pairs[-2][0] > size:
+                del pairs[-1]
             if (len(pairs) >= self.coverage * size - 1e-9 and (best is None or len(pairs) > best[0])
                     and template.is_named(passage, pairs)):
                 best = len(pairs), start + pairs[0][0], start + pairs[-1][0]
+                if len(pairs) == size:
+                    break
         return best
 
 

@@ -44,3 +44,18 @@ def test_notices_in_texts(documents, odd_documents, no_documents):
 def test_identifying_words_decide(text, license_id):
     found = NoticeFinder(NOTICES, COVERAGE).find(f"{prose(1, 30)}. {text}. {prose(2, 30)}")
     assert [m[0] for m in found] == ([license_id] if license_id else [])
+
+
+@pytest.mark.parametrize(("text", "license_id", "least"), [
+    ("Use of this source code and its bundled example programs is governed by a BSD-style license", "BSD-3-Clause", 1),
+    ("Use of this source code, of the tools and of all the example programs that come with this code is governed by a "
+     "BSD-style license", "BSD-3-Clause", 1),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation, either version 3", "GPL-3.0", 0.8),
+    ("Released under" + " " * 900 + "the\n" + " " * 900 + "MIT License", "MIT", 1),
+])
+def test_words_and_blanks_put_in(text, license_id, least):
+    before = f"{prose(1, 60)} of the use by a. "
+    (name, share, start, end), = NoticeFinder(NOTICES, COVERAGE).find(f"{before}{text}. {prose(2, 60)} is of a")
+    assert (name, start, end) == (license_id, len(before), len(before) + len(text)) or least < 1
+    assert name == license_id and share >= least
