@@ -28,23 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from tessera.llm.license_texts import NOTICES
+
 COVERAGE = 0.8
 #: Words put into a notice on either side of its sign, as a multiple of its own length.
 REACH = 4
-#: Notices by SPDX identifier. Braces mark the words that tell a licence from its relatives.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the {Apache} License, Version {2.0}",),
-    "BSD-2-Clause": ("Use of this source code is governed by a {BSD 2-Clause license}",),
-    "BSD-3-Clause": ("Use of this source code is governed by a {BSD}-style {license}",
-                     "Use of this source code is governed by a {BSD 3-Clause license}"),
-    "CC-BY-4.0": ("Licensed under {CC BY 4.0}",),
-    "CC-BY-NC-4.0": ("Licensed under {CC BY-NC 4.0}",),
-    "CC-BY-SA-4.0": ("Licensed under {CC BY-SA 4.0}",),
-    "GPL-2.0": ("This work is licensed under the {GNU General Public License}, version {2}",),
-    "GPL-3.0": ("This work is licensed under the {GNU General Public License}, version {3}",),
-    "MIT": ("Released under the {MIT License}",),
-    "MPL-2.0": ("Subject to the terms of the {Mozilla Public License}, version {2.0}",),
-}
 #: Between identifying words, these make it another licence.
 VARIANTS = frozenset(b"affero attribution lesser library nc nd noncommercial noderivatives noderivs sa sharealike".split()) | {
     b"%d" % n for n in range(10)}
@@ -152,7 +140,8 @@ class NoticeFinder:
                 match = self._match(words, at, template)
                 if match:
                     n, first, last = match
-                    found.add((-n, -n / len(template.words), places[first][0], places[last][1], template.license))
+                    # Words in between count against a match, which may have joined two notices.
+                    found.add((last - first + 1 - 2 * n, -n / len(template.words), places[first][0], places[last][1], template.license))
         best: list[tuple[str, float, int, int]] = []
         for _, share, start, end, name in sorted(found):
             if all(end <= other[2] or start >= other[3] for other in best):
@@ -196,7 +185,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = NOTIC
     text order; places count characters from 0. At least ``coverage`` of the words of
     a template must be present in order, whatever their case and the marks between
     them, and all words that it has in braces. Of notices that overlap, the one with
-    the most words found counts. The array is empty
+    the most words found counts, less the other words between them. The array is empty
     where nothing is found, the text is empty or NULL. Repeated rows and NULL ids are
     kept, other columns ignored.
     """

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from tessera.llm import license_texts
 from tessera.llm.licenses import COVERAGE, NOTICES, NoticeFinder, align, scan_licenses
 
 from .conftest import prose
@@ -36,7 +37,7 @@ def test_notices_in_texts(documents, odd_documents, no_documents):
     ("Released under the BSD License", None), ("Released under the Apache License", None),
     ("Released under the MIT No Attribution License", None), ("Licensed under the MIT License", "MIT"),
     ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
-    ("This work is licensed under the GNU Lesser General Public License, version 3", None),
+    ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
     ("Licensed under CC BY 3.0", None), ("Licensed under CC BY-NC-SA 4.0", None), ("Licensed under CC BY-ND 4.0", None),
     ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("Licensed under the Apache License v2.0", "Apache-2.0"),
     ("Licensed under the Apache License, Version 1.1", None),
@@ -59,3 +60,20 @@ def test_words_and_blanks_put_in(text, license_id, least):
     (name, share, start, end), = NoticeFinder(NOTICES, COVERAGE).find(f"{before}{text}. {prose(2, 60)} is of a")
     assert (name, start, end) == (license_id, len(before), len(before) + len(text)) or least < 1
     assert name == license_id and share >= least
+
+
+def test_full_texts_and_headers():
+    finder = NoticeFinder(NOTICES, COVERAGE)
+    for license_id, texts in license_texts.NOTICES.items():
+        for text in texts:
+            plain = text.replace("{", "").replace("}", "")
+            (name, share, start, _), = finder.find(f"{prose(1, 20)}\n\n{plain}\n\n{prose(2, 20)}")
+            assert (name, share) == (license_id, 1), text
+            assert start == len(prose(1, 20)) + 2
+    # As found in a source file: another holder, marks of a comment, an older address.
+    bsd = license_texts.NOTICES["BSD-3-Clause"][-1].replace("{", "").replace("}", "").replace("the copyright holder nor", "Tern Ltd nor")
+    assert [m[0] for m in finder.find("# " + bsd.replace("\n", "\n# "))] == ["BSD-3-Clause"]
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+           "later version.")
+    assert [m[0] for m in finder.find(gpl)] == ["GPL-2.0"]
