@@ -40,38 +40,74 @@ LEFT_OUT_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrum
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
 # These say what a wrapper around the article has, not what it is: "with-sidebar".
 WRAPPER_NAMES = re.compile(r"(has|with|without|no)\b")
+# Names made of one of the words above and these are names of that part too: "related-posts".
+NEUTRAL_NAMES = frozenset("area bar block bottom box buttons form inner left links list posts primary right secondary "
+                          "section signup top wrapper".split())
+# Whole names only, since page builders call every piece of the article "some-widget".
+WHOLE_NAMES = frozenset(["widget"])
+# Parts that hold articles other than the page's own.
+OTHER_ARTICLES = frozenset("comment comments disqus promo promoted related replies sidebar sponsored".split())
 # Width of the Gaussian, in lines.
 SPREAD = 1.0
 
 
 def _is_left_out(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+    """Whether an element is left out for what it is, whatever it holds."""
     if tag in LEFT_OUT or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    if "hidden" in attributes or (attributes.get("role") or "").lower() in LEFT_OUT_ROLES:
-        return True
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    return any(part.lower() in LEFT_OUT_NAMES for name in names if not WRAPPER_NAMES.match(name.lower())
-               for part in NAME_PARTS.findall(name))
+    return "hidden" in attributes or (attributes.get("role") or "").lower() in LEFT_OUT_ROLES
+
+
+def _left_out_name(tag: str, attributes: dict[str, str | None]) -> str | None:
+    """The word by which a class or id names a part other than the article."""
+    if not attributes or tag in ("html", "body", *ARTICLES):
+        return None
+    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        parts = [part.lower() for part in NAME_PARTS.findall(name)]
+        if not parts or WRAPPER_NAMES.match(name.lower()):
+            continue
+        if parts[-1] in LEFT_OUT_NAMES and (len(parts) == 1 or parts[-1] not in WHOLE_NAMES):
+            return parts[-1]
+        if parts[0] in LEFT_OUT_NAMES and NEUTRAL_NAMES.issuperset(parts[1:]):
+            return parts[0]
+    return None
 
 
 class PageLines(HTMLParser):
-    """Collects (region, tags, text) for every line of a page that may be content."""
+    """Collects (region, tags, text) for every line of a page that may be content.
+
+    An element whose name says that it is not the article may still wrap it. So its
+    text is kept until the end of the page shows whether it holds an article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, int, str]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, left out, region
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, region, named element
         self.left_out, self.region, self.regions, self.articles = False, 0, 0, 0
+        self.named, self.has_article = 0, False
+        self.names: list[tuple[int, str | None]] = [(0, None)]  # named elements: the next one around it, its word
+        self.wrappers = {0}  # named elements that hold the article
         self.tags, self.text = 0, []
+        self.raw: list[tuple[int, int, list[tuple[int, str]]]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((self.region, self.tags, text))
-            self.tags = 0
-        self.text = []
+        if self.text:
+            self.raw.append((self.region, self.tags, self.text))
+            self.tags, self.text = 0, []
+
+    def start_article(self, tag: str) -> None:
+        """Keep the named elements around an article, unless they hold other articles than the page's own."""
+        around, named = [], self.named
+        while named:
+            around.append(named)
+            named = self.names[named][0]
+        if tag == "main" or not self.has_article or not any(
+                self.names[n][1] in OTHER_ARTICLES and n not in self.wrappers for n in around):
+            self.wrappers.update(around)
+            self.has_article |= tag == "article"
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -79,8 +115,15 @@ class PageLines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        self.open.append((tag, self.left_out, self.region))
-        self.left_out = self.left_out or _is_left_out(tag, dict(attrs), self.articles > 0)
+        self.open.append((tag, self.left_out, self.region, self.named))
+        attributes = dict(attrs)
+        self.left_out = self.left_out or _is_left_out(tag, attributes, self.articles > 0)
+        name = None if self.left_out else _left_out_name(tag, attributes)
+        if name:
+            self.names.append((self.named, name))
+            self.named = len(self.names) - 1
+        if tag in ARTICLES and not self.left_out:
+            self.start_article(tag)
         if tag in CONTAINERS and not self.articles:
             self.regions += 1
             self.region = self.regions
@@ -97,19 +140,30 @@ class PageLines(HTMLParser):
         if depth is None:
             return
         # A stray end tag of text markup does not close the blocks around it.
-        if tag in INLINE and any(t not in INLINE for t, _, _ in self.open[depth:]):
+        if tag in INLINE and any(t not in INLINE for t, *_ in self.open[depth:]):
             return
-        self.articles -= sum(t in ARTICLES for t, _, _ in self.open[depth:])
-        _, self.left_out, self.region = self.open[depth]
+        self.articles -= sum(t in ARTICLES for t, *_ in self.open[depth:])
+        _, self.left_out, self.region, self.named = self.open[depth]
         del self.open[depth:]
 
     def handle_data(self, data):
         if not self.left_out:
-            self.text.append(data)
+            self.text.append((self.named, data))
 
     def close(self):
         super().close()
         self.end_line()
+        kept = [True]  # an element is left out with all that it holds
+        kept += [False] * (len(self.names) - 1)
+        for i, (around, _) in enumerate(self.names[1:], 1):
+            kept[i] = kept[around] and i in self.wrappers
+        tags = 0
+        for region, more, pieces in self.raw:
+            tags += more
+            text = " ".join("".join(piece for named, piece in pieces if kept[named]).split())
+            if text:
+                self.lines.append((region, tags, text))
+                tags = 0
 
 
 def _smooth(ratios: np.ndarray, spread: float) -> np.ndarray:

@@ -1,3 +1,5 @@
+import pytest
+
 from tessera.llm.html_text import main_text, page_texts
 
 # Made up for the test.
@@ -28,3 +30,13 @@ def test_odd_pages(spark):
     rows = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert [(r["text"] if len(r["text"]) < 200 else "long", r["n_chars"]) for r in rows] == [
         (TEXT, len(TEXT)), (TEXT, len(TEXT)), ("", 0), ("", 0), ("plain text", 10), ("a", 1), ("long", 99_999), ("", 0)]
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><main>{}</main></div>', '<div class="elementor-widget-container">{}</div>',
+    '<article class="post category-social">{}</article>', '<div class="page-sidebar"><div><article>{}</article></div></div>',
+    '<div class="blog-widget"><p>{}</div>', '<article>{}</article><div id="comments"><article>A reader writes.</article></div>',
+    '<div class="related-posts">Another text</div><div>{}</div>',
+])
+def test_names_do_not_hide_the_article(page):
+    assert main_text(page.format("<p>The text of the article.</p>")) == "The text of the article."
