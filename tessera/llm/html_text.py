@@ -6,9 +6,11 @@ never hold the article (menus, page headers and footers, sidebars, notices,
 adverts, forms, scripts, styles, comments of readers) are left out by their tag,
 role, class or id. Each remaining line has a text-to-tag ratio: its characters
 per tag. Ratios are smoothed along the page with a Gaussian. Half the ratio around
-the page's median character is the threshold that parts content from the rest. Lines
-are kept or dropped by region (the enclosing article or else the nearest container),
-so that a short paragraph stays with the text around it.
+the page's median character is the threshold that parts content from the rest. On a page
+with an article element, lines are kept or dropped by region (the article or else the
+nearest container). On others, the lines above the threshold form clusters, parted by menus. The smallest
+container that holds the large clusters is the article's. Everything in it is kept, short
+paragraphs and headlines too, but for menus at the ends and what lies beyond them.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ NEUTRAL_NAMES = frozenset("area bar block bottom box buttons form inner left lin
 WHOLE_NAMES = frozenset(["widget"])
 # Parts that hold articles other than the page's own.
 OTHER_ARTICLES = frozenset("comment comments disqus promo promoted related replies sidebar sponsored".split())
+# So many links in a row, without other text, are a menu.
+MENU_LINKS = 3
 # Width of the Gaussian, in lines.
 SPREAD = 1.0
 
@@ -78,6 +82,9 @@ def _left_out_name(tag: str, attributes: dict[str, str | None]) -> str | None:
 class PageLines(HTMLParser):
     """Collects (region, tags, text) for every line of a page that may be content.
 
+    ``around`` has the region around each region, ``links`` the number of links of each
+    line that has no other text (else 0).
+
     An element whose name says that it is not the article may still wrap it. So its
     text is kept until the end of the page shows whether it holds an article.
     """
@@ -85,13 +92,14 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, int, str]] = []
-        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, region, named element
+        self.open: list[tuple[str, bool, int, int, int]] = []  # tag, left out, region, named element, link
         self.left_out, self.region, self.regions, self.articles = False, 0, 0, 0
-        self.named, self.has_article = 0, False
+        self.around, self.links, self.n_links, self.in_link = [0], [], 0, 0
+        self.named, self.has_article, self.marked = 0, False, False
         self.names: list[tuple[int, str | None]] = [(0, None)]  # named elements: the next one around it, its word
         self.wrappers = {0}  # named elements that hold the article
         self.tags, self.text = 0, []
-        self.raw: list[tuple[int, int, list[tuple[int, str]]]] = []
+        self.raw: list[tuple[int, int, list[tuple[int, int, str]]]] = []
 
     def end_line(self) -> None:
         if self.text:
@@ -115,7 +123,10 @@ class PageLines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        self.open.append((tag, self.left_out, self.region, self.named))
+        self.open.append((tag, self.left_out, self.region, self.named, self.in_link))
+        if tag == "a":
+            self.n_links += 1
+            self.in_link = self.n_links
         attributes = dict(attrs)
         self.left_out = self.left_out or _is_left_out(tag, attributes, self.articles > 0)
         name = None if self.left_out else _left_out_name(tag, attributes)
@@ -124,8 +135,10 @@ class PageLines(HTMLParser):
             self.named = len(self.names) - 1
         if tag in ARTICLES and not self.left_out:
             self.start_article(tag)
+            self.marked = True
         if tag in CONTAINERS and not self.articles:
             self.regions += 1
+            self.around.append(self.region)
             self.region = self.regions
         self.articles += tag in ARTICLES
 
@@ -143,12 +156,12 @@ class PageLines(HTMLParser):
         if tag in INLINE and any(t not in INLINE for t, *_ in self.open[depth:]):
             return
         self.articles -= sum(t in ARTICLES for t, *_ in self.open[depth:])
-        _, self.left_out, self.region, self.named = self.open[depth]
+        _, self.left_out, self.region, self.named, self.in_link = self.open[depth]
         del self.open[depth:]
 
     def handle_data(self, data):
         if not self.left_out:
-            self.text.append((self.named, data))
+            self.text.append((self.named, self.in_link, data))
 
     def close(self):
         super().close()
@@ -160,9 +173,12 @@ class PageLines(HTMLParser):
         tags = 0
         for region, more, pieces in self.raw:
             tags += more
-            text = " ".join("".join(piece for named, piece in pieces if kept[named]).split())
+            shown = [(link, piece) for named, link, piece in pieces if kept[named]]
+            text = " ".join("".join(piece for _, piece in shown).split())
             if text:
                 self.lines.append((region, tags, text))
+                links = {link for link, piece in shown if any(map(str.isalnum, piece))}
+                self.links.append(0 if 0 in links else len(links))
                 tags = 0
 
 
@@ -173,6 +189,47 @@ def _smooth(ratios: np.ndarray, spread: float) -> np.ndarray:
     return np.convolve(ratios, kernel)[reach:reach + len(ratios)] / weight
 
 
+def _menus(links: list[int]) -> np.ndarray:
+    """Which lines belong to a menu."""
+    menu, start = np.zeros(len(links), bool), 0
+    for i in range(len(links) + 1):
+        if i == len(links) or not links[i]:
+            menu[start:i] = sum(links[start:i]) >= MENU_LINKS
+            start = i + 1
+    return menu
+
+
+def _article_lines(page: PageLines, sizes: np.ndarray, dense: np.ndarray) -> range:
+    """The lines of the article on a page that does not mark it, given which lines are dense."""
+    menu = _menus(page.links)
+    if menu.all():
+        return range(len(menu))
+    dense = dense & ~menu if (dense & ~menu).any() else ~menu
+    cluster = np.cumsum(menu)
+    weights = np.bincount(cluster, sizes * dense)
+    main = (weights >= weights.max() / 4)[cluster]  # a table of contents may part the article
+    chains = []
+    for region in {page.lines[i][0] for i in np.flatnonzero(dense & main)}:
+        chain = [region]
+        while chain[-1]:
+            chain.append(page.around[chain[-1]])
+        chains.append(chain[::-1])
+    shared = [level[0] for level in zip(*chains, strict=False) if len(set(level)) == 1]
+    # Regions are numbered as they start, and lines are in the same order.
+    inside = np.zeros(len(page.around), bool)
+    inside[shared[-1]] = True
+    for region in range(shared[-1] + 1, len(inside)):
+        inside[region] = inside[page.around[region]]
+    lines = np.flatnonzero(inside[[region for region, _, _ in page.lines]])
+    text = lines[dense[lines]]
+    first, last = text[0], text[-1]
+    while first > lines[0] and not menu[first - 1]:
+        first -= 1
+    while last < lines[-1] and not menu[last + 1]:
+        last += 1
+    return range(first, last + 1)
+
+
 def main_text(html: str, spread: float = SPREAD) -> str:
     """The article of one page: white space inside a line made one space, lines joined by a line feed."""
     page = PageLines()
@@ -184,7 +241,10 @@ def main_text(html: str, spread: float = SPREAD) -> str:
     ratios = _smooth(sizes / np.maximum([tags for _, tags, _ in page.lines], 1), spread)
     order = np.argsort(ratios)
     typical = ratios[order[np.searchsorted(np.cumsum(sizes[order]), sizes.sum() / 2)]]
-    content = {region for (region, _, _), ratio in zip(page.lines, ratios, strict=True) if ratio >= typical / 2}
+    dense = ratios >= typical / 2
+    if not page.marked:
+        return "\n".join(page.lines[i][2] for i in _article_lines(page, sizes, dense))
+    content = {region for (region, _, _), high in zip(page.lines, dense, strict=True) if high}
     return "\n".join(text for region, _, text in page.lines if region in content)
 
 

@@ -40,3 +40,18 @@ def test_odd_pages(spark):
 ])
 def test_names_do_not_hide_the_article(page):
     assert main_text(page.format("<p>The text of the article.</p>")) == "The text of the article."
+
+
+def test_short_paragraphs_stay_without_article_element():
+    long = "A sentence of a long paragraph. " * 12
+    texts = ["A headline", long, "Thirty characters of a remark.", "Forty characters of another short remark", long, "Yes.", "No.",
+             "Perhaps.", long, "The end"]
+    menu = "".join(f"<div><a href='/{i}'>Topic {i}</a></div>" for i in range(9))
+    body = "".join(f"<div>{t}</div>" for t in texts)
+    want = "\n".join(t.strip() for t in texts)
+    assert main_text(f"<body><div>{menu}</div><div>{body}</div><div>{menu}</div></body>") == want
+    assert main_text(f"<body>{menu}{body}{menu}</body>") == want
+    # A table of contents in the middle is part of the article.
+    inner = "".join(f"<div>{t}</div>" for t in texts[:5]) + f"<div>{menu}</div>" + "".join(f"<div>{t}</div>" for t in texts[5:])
+    assert main_text(f"<body><div>{inner}</div></body>").split("\n") == [
+        t.strip() for t in texts[:5] + [f"Topic {i}" for i in range(9)] + texts[5:]]
