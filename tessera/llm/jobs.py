@@ -19,6 +19,8 @@ from tessera.llm import (
     quality_classifier,
     quality_rules,
     token_counts,
+    toxicity,
+    whitening,
 )
 
 
@@ -83,3 +85,13 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document; see :func:`tessera.llm.licenses.scan_licenses`."""
     return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors on their 16 principal components, with unit variance; see :func:`tessera.llm.whitening.whiten_vectors`."""
+    return whitening.whiten_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def find_toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity; see :func:`tessera.llm.toxicity.score_documents`."""
+    return toxicity.score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
