@@ -73,3 +73,18 @@ SELECT user_id,
        count(*) AS messages
 FROM keyed k WHERE NOT EXISTS (SELECT 1 FROM bank_customers c WHERE c.id = k.uid)
 GROUP BY 1, 2"""
+
+_DAY = """CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(date, 1, 10) AS DATE) END"""
+
+TRANSACTION_LEDGER_SQL = TRANSACTION_CTES + f"""
+SELECT transaction_id, user_id, agence, operation_value, operation_type, date, account_balance, {_DAY} AS day,
+       kafka_partition, msg_offset, kafka_ts
+FROM keyed WHERE coalesce({strip_ws('transaction_id')}, '') <> ''
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_ts, kafka_partition, msg_offset) = 1"""
+
+_TIME = """CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(date AS TIMESTAMP) END"""
+
+ACCOUNT_BALANCES_SQL = TRANSACTION_CTES + f"""
+SELECT uid AS id, account_balance, transaction_id, {_TIME} AS balance_at
+FROM keyed WHERE uid IS NOT NULL AND account_balance IS NOT NULL AND {_TIME} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY uid ORDER BY {_TIME} DESC, kafka_ts DESC, kafka_partition DESC, msg_offset DESC) = 1"""

@@ -11,7 +11,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.context import shared_dir
 
@@ -28,11 +27,24 @@ def replace_output(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path pattern fits, in the order of their names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(status.getPath()) for status in found or [])
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of a path pattern that Spark has finished writing."""
+    return [mark.rsplit("/", 1)[0] for mark in matching_paths(spark, f"{pattern}/_SUCCESS")]
+
+
 def current_output(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of a replaced output."""
-    versions = spark.read.parquet(target)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+    """The newest version of a replaced output, which may be empty."""
+    versions = finished_folders(spark, f"{target}/version=*")
+    if not versions:
+        raise FileNotFoundError(f"no version of {target}")
+    return spark.read.parquet(max(versions, key=lambda folder: int(folder.rsplit("=", 1)[1])))
 
 
 def append_output(df: DataFrame, target: str) -> DataFrame:

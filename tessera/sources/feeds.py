@@ -49,10 +49,25 @@ def single_object(text: Column, schema: str) -> Column:
     Spark's parser stops at the end of the first value. Inside an array, text
     after the object is an error, and a second object a second item.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", JSON_OPTIONS)
+    items = objects(text, schema)
     return F.when((F.size(items) == 1) & F.ltrim(text).startswith("{"), items[0])
 
 
+def objects(text: Column, schema: str) -> Column:
+    """The JSON objects in a text, as :func:`single_object` reads them."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", JSON_OPTIONS)
+
+
+def with_single_object(rows: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
+    """``rows`` with :func:`single_object` of a text as column ``name``.
+
+    Spark parses again for every field that is read from a parsed column. Rows of a
+    generator are computed once, so many fields cost one parse.
+    """
+    found = F.filter(F.array(objects(text, schema)), lambda items: (F.size(items) == 1) & F.ltrim(text).startswith("{"))
+    return rows.select("*", F.explode_outer(found).alias(name)).withColumn(name, F.col(name)[0])
+
+
 def readable_pages(pages: DataFrame, feed: str) -> DataFrame:
     return pages.where((F.col("feed") == feed) & (F.col("http_status") == 200) & is_json_object(F.col("body")))
 
