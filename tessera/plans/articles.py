@@ -55,8 +55,8 @@ def _text(name: str) -> Column:
     return blank_to_null(F.col(name))
 
 
-def conform_entries(entries: DataFrame, publishers: dict[str, str] = PUBLISHER_SOURCES) -> DataFrame:
-    """Map parsed BibTeX entries of the export publishers to the article schema.
+def conform_entries(entries: DataFrame, publishers: dict[str, str] = PUBLISHER_SOURCES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map parsed BibTeX entries of ``publishers`` to the article schema, after the columns in ``keep``.
 
     Blank text becomes NULL; ISSN loses its hyphens and DOI its resolver
     prefix; year is read as an integer; the type is lower-cased. IEEE
@@ -68,6 +68,7 @@ def conform_entries(entries: DataFrame, publishers: dict[str, str] = PUBLISHER_S
         source = F.when(pub == F.lit(code), F.lit(label)).otherwise(source)
     is_ieee = pub == F.lit("ieee")
     return entries.where(pub.isin(list(publishers))).select(
+        *keep,
         _text("author").alias("author"),
         _text("title").alias("title"),
         _text("keywords").alias("keywords"),

@@ -69,8 +69,13 @@ def article_graph(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return base.select("node"), doi_edges.unionByName(title_edges)
 
 
-def article_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each entry id with the least entry id of the work it belongs to."""
-    nodes, edges = article_graph(read_table(spark, tables_dir, "bib_entries"))
+def cluster_entries(entries: DataFrame) -> DataFrame:
+    """Each distinct entry id with the least entry id of the work it belongs to."""
+    nodes, edges = article_graph(entries)
     labels = connected_components(nodes, edges)
     return labels.select(_node_id(F.col("node")).alias("entry_id"), _node_id(F.col("cluster")).alias("cluster"))
+
+
+def article_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The works that the entries of all publishers and uploads belong to."""
+    return cluster_entries(read_table(spark, tables_dir, "bib_entries"))
