@@ -5,9 +5,9 @@ cut into parts of equal size with few links between them, and a small classifier
 learns to tell a vector's part from the vector (Dong et al., "Learning Space
 Partitions for Nearest Neighbor Search", 2020). Every row of the table is filed
 under its most probable part. A second classifier learns how a vector's neighbours
-are spread over the parts; each query goes to the likeliest parts that together
-should hold a given share of its neighbours, and is compared with all their rows.
-Well separated data need few parts for that, data without structure need many.
+are spread over the parts; each query goes to its likeliest parts and is compared with
+all their rows. How many parts that takes is measured on vectors of the sample that
+neither classifier has seen: well separated data need few, data without structure many.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType
 
 NEAREST = 5
-COVERAGE = 0.92
-SAMPLE_ROWS = 8_192
+#: Share of the true neighbours to be found.
+RECALL = 0.94
+SAMPLE_ROWS = 16_384
 GRAPH_LINKS = 10
-#: Rows of the table for each part, parts at most, and vectors or queries in one task.
-PART_ROWS, MAX_PARTS, BLOCK = 1_024, 128, 20_000
+#: Rows and vectors of the sample for each part at least, and vectors or queries in one task.
+PART_ROWS, PART_SAMPLE, BLOCK = 256, 32, 20_000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -34,6 +35,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as a matrix."""
+    flat = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+
+
 def neighbour_graph(unit: np.ndarray, links: int = GRAPH_LINKS) -> tuple[np.ndarray, np.ndarray]:
     """Both ends of the links from every vector to its nearest others."""
     links = min(links, len(unit) - 1)
@@ -100,31 +107,65 @@ def _fit(unit: np.ndarray, wanted: np.ndarray, rounds: int = 300) -> Softmax:
 
 @dataclass
 class Partitions:
-    """``filer`` tells where a vector is kept, ``router`` where its neighbours may be."""
+    """``filer`` tells where a vector is kept, ``router`` where its neighbours may be. A query
+    needs the likeliest parts up to a probability of ``coverage``; ``sizes`` counts the
+    sampled vectors of each part."""
 
     filer: Softmax
     router: Softmax
+    sizes: np.ndarray
+    coverage: float = 1.0
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         return self.filer.probabilities(vectors).argmax(axis=1)
 
-    def to_search(self, vectors: np.ndarray, coverage: float) -> list[np.ndarray]:
-        """For each query the likeliest parts that together hold ``coverage`` of its neighbours."""
+    def _by_chance(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parts from the likeliest to the least likely, and the probability of all before each."""
         probable = self.router.probabilities(vectors)
         order = np.argsort(-probable, axis=1, kind="stable")
-        before = np.cumsum(np.take_along_axis(probable, order, 1), axis=1) - np.take_along_axis(probable, order, 1)
-        return [row[:n] for row, n in zip(order, (before < coverage).sum(axis=1), strict=True)]
-
-
-def learn_partitions(vectors: np.ndarray, parts: int) -> Partitions:
-    """Partition the vectors' neighbour graph and fit the two classifiers."""
+        ordered = np.take_along_axis(probable, order, 1)
+        return order, np.cumsum(ordered, axis=1) - ordered
+
+    def calibrate(self, unseen: np.ndarray, homes: np.ndarray, recall: float) -> None:
+        """Set the coverage that finds ``recall`` of the neighbours of unseen vectors, given the
+        neighbours' homes, and two standard errors more, as few vectors tell little."""
+        order, before = self._by_chance(unseen)
+        needed = np.take_along_axis(before, np.take_along_axis(np.argsort(order, axis=1), homes, 1), 1)
+        recall = min(1.0, recall + 2 * (recall * (1 - recall) / len(unseen)) ** 0.5)
+        self.coverage = float(np.quantile(needed, recall, method="higher"))
+
+    def to_search(self, vectors: np.ndarray, nearest: int) -> list[np.ndarray]:
+        """The parts to search for each query; together they hold more than ``nearest`` rows."""
+        order, before = self._by_chance(vectors)
+        held = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        return [row[:n] for row, n in zip(order, ((before <= self.coverage) | (held <= nearest)).sum(axis=1), strict=True)]
+
+
+def nearest_of(unit: np.ndarray, rows: np.ndarray, nearest: int) -> np.ndarray:
+    """For each of ``rows`` (places in ``unit``) the places of the nearest other vectors."""
+    found = []
+    for part in np.array_split(rows, len(rows) // 256 + 1):
+        closeness = unit[part] @ unit.T
+        closeness[np.arange(len(part)), part] = -np.inf
+        found.append(np.argpartition(-closeness, nearest - 1, axis=1)[:, :nearest])
+    return np.concatenate(found)
+
+
+def learn_partitions(vectors: np.ndarray, parts: int, nearest: int = NEAREST, recall: float = RECALL) -> Partitions:
+    """Partition the neighbour graph of three quarters of the vectors, fit the two
+    classifiers, and measure on the others how far to search."""
     unit = _unit(vectors)
-    a, b = neighbour_graph(unit)
-    filer = _fit(unit, np.eye(parts)[balanced_parts(a, b, len(unit), parts)])
-    home = filer.probabilities(unit).argmax(axis=1)
-    neighbours = np.zeros((len(unit), parts))
-    np.add.at(neighbours, (a, home[b]), 1)
-    return Partitions(filer, _fit(unit, neighbours / neighbours.sum(axis=1, keepdims=True)))
+    unseen = np.arange(len(unit)) % 4 == 0
+    known = unit[~unseen]
+    a, b = neighbour_graph(known)
+    filer = _fit(known, np.eye(parts)[balanced_parts(a, b, len(known), parts)])
+    homes = filer.probabilities(unit).argmax(axis=1)
+    neighbours = np.zeros((len(known), parts))
+    np.add.at(neighbours, (a, homes[~unseen][b]), 1)
+    router = _fit(known, neighbours / neighbours.sum(axis=1, keepdims=True))
+    learned = Partitions(filer, router, np.bincount(homes, minlength=parts))
+    learned.calibrate(unit[unseen], homes[nearest_of(unit, np.flatnonzero(unseen), min(nearest, len(unit) - 1))], recall)
+    return learned
 
 
 def _few_copies(ids: np.ndarray, vectors: np.ndarray, copies: int) -> np.ndarray:
@@ -140,8 +181,7 @@ def _search(queries: pa.Table, rows: pa.Table, nearest: int) -> pa.Table:
     found: list[tuple[np.ndarray, ...]] = []
     if len(queries) and len(rows):
         ids, query_ids = rows.column("vec_id").to_numpy(), queries.column("query_id").to_numpy()
-        vectors = np.array(rows.column("embedding").to_pylist(), np.float64)
-        asked = np.array(queries.column("asked").to_pylist(), np.float64)
+        vectors, asked = _vectors(rows.column("embedding")), _vectors(queries.column("asked"))
         # No query needs more copies of one vector than it has answers, besides itself.
         chosen = _few_copies(ids, vectors, nearest + 1)
         ids, vectors = ids[chosen], vectors[chosen]
@@ -171,31 +211,39 @@ def usable() -> Column:
         vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != infinite)), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST, coverage: float = COVERAGE,
+def parts_for(rows: int, sample_rows: int = SAMPLE_ROWS) -> int:
+    """A power of two, since parts are halved."""
+    return 1 << max(0, int(min(rows ** 0.5 / 2, rows / PART_ROWS, sample_rows / PART_SAMPLE)).bit_length() - 1)
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST, recall: float = RECALL,
                     sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Find the nearest rows of ``vectors`` (vec_id, embedding) for those that ``is_query`` picks.
 
     Returns query_id, rank (from 1), vec_id and score, the cosine in double
-    precision; equal scores are ranked by vec_id. About ``coverage`` of the true
-    nearest rows are found. Rows with the query's own vec_id
-    are no answers. Vectors that are NULL, all zero or hold a component that is
-    NULL or not finite take no part. Other columns are ignored.
-
-    The partitions are learned from at most ``sample_rows`` vectors; all rows are
-    filed and searched. The number of parts grows with the table, up to
-    MAX_PARTS; a small table has a single part and is searched exactly.
+    precision; equal scores are ranked by vec_id. About ``recall`` of the true nearest
+    rows are found. Rows with the query's own vec_id are no answers. Vectors that are
+    NULL, all zero or hold a component that is NULL or not finite take no part. Other
+    columns are ignored. An empty table gives no rows.
+
+    The partitions are learned from at most ``sample_rows`` vectors; all rows are filed
+    and searched. The number of parts grows with the root of the number of rows, as far as
+    the sample has PART_SAMPLE vectors for each. Tables of a few hundred rows have one part.
     """
     clean = vectors.where(usable()).select("vec_id", "embedding", is_query.alias("is_query"))
-    parts = 1 << max(0, min(MAX_PARTS, clean.count() // PART_ROWS).bit_length() - 1)
-    sample = clean.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect() if parts > 1 else []
-    learned = learn_partitions(np.array([row["embedding"] for row in sample], np.float64), parts) if parts > 1 else None
+    parts = parts_for(clean.count(), sample_rows)
+    learned = None
+    if parts > 1:
+        wanted = min(sample_rows, max(SAMPLE_ROWS // 2, parts * PART_SAMPLE))
+        sample = clean.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted)
+        learned = learn_partitions(_vectors(sample.select("embedding").toArrow().column(0)), parts, nearest, recall)
 
     @arrow_udf(ArrayType(IntegerType()))
     def parts_of(embeddings: pa.Array, asked: pa.Array) -> pa.Array:
         if parts == 1 or not len(embeddings):
             return pa.array([[0]] * len(embeddings), pa.list_(pa.int32()))
-        batch = np.array(embeddings.to_pylist(), np.float64)
-        chosen = learned.to_search(batch, coverage) if asked[0].as_py() else learned.home(batch)[:, None]
+        batch = _vectors(embeddings)
+        chosen = learned.to_search(batch, nearest) if asked[0].as_py() else learned.home(batch)[:, None]
         return pa.array([row.tolist() for row in chosen], pa.list_(pa.int32()))
 
     def dealt(rows: DataFrame, own: str, across: str) -> DataFrame:
@@ -209,7 +257,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = NEAREST
                                            F.explode(parts_of("embedding", F.lit(True))).alias("part"))
     blocks = [part.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias(name)) for part, name in (
         (filed, "row_blocks"), (asked, "query_blocks"))]
-    sizes = F.broadcast(blocks[0].join(blocks[1], "part"))  # a row per part: MAX_PARTS at most
+    sizes = F.broadcast(blocks[0].join(blocks[1], "part"))  # a row per part: SAMPLE_ROWS / PART_SAMPLE at most
     key = ("part", "row_blocks", "query_blocks")
     found = (dealt(asked, "query_blocks", "row_blocks").groupBy(*key)
              .cogroup(dealt(filed, "row_blocks", "query_blocks").groupBy(*key))

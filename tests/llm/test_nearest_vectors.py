@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.nearest_vectors import nearest_vectors
+from tessera.llm.nearest_vectors import SAMPLE_ROWS, learn_partitions, nearest_of, nearest_vectors, parts_for
 
 SCHEMA = "vec_id long, embedding array<float>, part int, score double"
 
@@ -36,6 +37,26 @@ def test_learned_partitions_find_most(spark):
     assert np.mean(found) / 5 >= 0.9
 
 
+@pytest.mark.parametrize("rows", [600, 2_100, 3_000, 5_000, 20_000])
+@pytest.mark.parametrize("seed", range(3))
+def test_recall_without_structure(rows, seed):
+    """Vectors of independent components are the hardest to partition."""
+    vectors = np.random.default_rng(seed).standard_normal((rows, 64))
+    learned = learn_partitions(vectors[:SAMPLE_ROWS // 2], parts_for(rows))
+    queries = np.arange(0, rows, 20 if rows > 1_000 else 5)
+    home = learned.home(vectors)
+    true = home[nearest_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), queries, 5)]
+    searched = learned.to_search(vectors[queries], 5)
+    assert np.mean([np.isin(t, parts).mean() for t, parts in zip(true, searched, strict=True)]) >= 0.9
+    assert sum(np.isin(home, parts).mean() for parts in searched) < 0.99 * len(queries)
+
+
+def test_search_without_structure(spark):
+    rows = [(i, v.tolist(), 1, 0.0) for i, v in enumerate(np.random.default_rng(3).standard_normal((3_000, 32)))]
+    got = answers(nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0))
+    assert np.mean([len(set(got[i]) & set(brute_force(rows, i))) / 5 for i in range(0, 3_000, 50)]) >= 0.9
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0], 1, 0.0), (1, [2.0, 0.0], 1, 0.0), (2, [1.0, 1.0], 1, 0.0), (3, None, 1, 0.0), (4, [0.0, 0.0], 1, 0.0),
             (5, [1.0, None], 1, 0.0), (6, [float("nan"), 1.0], 1, 0.0), (50, [float("inf"), 1.0], 1, 0.0), (None, [1.0, 1.0], 1, 0.0)]
