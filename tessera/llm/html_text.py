@@ -7,8 +7,8 @@ adverts, forms, scripts, styles, comments of readers) are left out by their tag,
 role, class or id. Each remaining line has a text-to-tag ratio: its characters
 per tag. Ratios are smoothed along the page with a Gaussian. Half the ratio around
 the page's median character is the threshold that parts content from the rest. On a page
-with an article element, lines are kept or dropped by region (the article or else the
-nearest container). On others, the lines above the threshold form clusters, parted by menus. The smallest
+whose article element holds a good part of the text, that element and a headline before it are
+kept. With a main element only, lines are kept or dropped by region (the nearest container). On others, the lines above the threshold form clusters, parted by menus. The smallest
 container that holds the large clusters is the article's. Everything in it is kept, short
 paragraphs and headlines too, but for menus at the ends and what lies beyond them.
 """
@@ -16,6 +16,8 @@ paragraphs and headlines too, but for menus at the ends and what lies beyond the
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,8 +32,18 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article aside body center div main section table td".split())
 ARTICLES = frozenset(["article", "main"])
-LEFT_OUT = frozenset("aside audio button canvas dialog footer form head iframe menu nav noscript object script select "
+LEFT_OUT = frozenset("aside audio button canvas dialog footer head iframe menu nav noscript object script select "
                      "style svg template textarea title video".split())
+# HTML lets these elements end without an end tag: when one of the named elements starts, unless one of
+# the last group was opened in between.
+_CELLS, _ROWS = "td th", "tr td th"
+IMPLIED_ENDS = {start: (ended.split(), frozenset(within.split())) for starts, ended, within in (
+    ("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), (_CELLS, _CELLS, "tr table"), ("tr", _ROWS, "table"),
+    ("thead tbody tfoot", "thead tbody tfoot tr td th", "table"),
+    ("address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav "
+     "ol p pre section table ul", "p", "table td th button object"),
+) for start in starts.split()}
+HEAD_ONLY = frozenset("base link meta noscript script style template title".split())
 LEFT_OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                            "search toolbar".split())
 # Words of a class or id that name a part of the page other than the article.
@@ -66,6 +78,8 @@ def _is_left_out(tag: str, attributes: dict[str, str | None], in_article: bool)
 
 def _left_out_name(tag: str, attributes: dict[str, str | None]) -> str | None:
     """The word by which a class or id names a part other than the article."""
+    if tag == "form":
+        return tag
     if not attributes or tag in ("html", "body", *ARTICLES):
         return None
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
@@ -85,8 +99,11 @@ class PageLines(HTMLParser):
     ``around`` has the region around each region, ``links`` the number of links of each
     line that has no other text (else 0).
 
-    An element whose name says that it is not the article may still wrap it. So its
-    text is kept until the end of the page shows whether it holds an article.
+    An element whose name says that it is not the article may still wrap it, and so may a
+    form. So its text is kept until the end of the page shows whether it holds an article
+    or, for a form, most of the text.
+
+    ``places`` has the places in ``open`` of each tag, so that no tag has to be looked for.
     """
 
     def __init__(self):
@@ -99,11 +116,15 @@ class PageLines(HTMLParser):
         self.names: list[tuple[int, str | None]] = [(0, None)]  # named elements: the next one around it, its word
         self.wrappers = {0}  # named elements that hold the article
         self.tags, self.text = 0, []
-        self.raw: list[tuple[int, int, list[tuple[int, int, str]]]] = []
+        self.raw: list[tuple[int, int, str, list[tuple[int, int, str]]]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []  # places of the open elements that are no text markup
+        self.kinds: list[str] = []  # "article", "h1" or "" for each line
 
     def end_line(self) -> None:
         if self.text:
-            self.raw.append((self.region, self.tags, self.text))
+            kind = next((tag for tag in ("article", "h1") if self.places[tag]), "")
+            self.raw.append((self.region, self.tags, kind, self.text))
             self.tags, self.text = 0, []
 
     def start_article(self, tag: str) -> None:
@@ -117,12 +138,40 @@ class PageLines(HTMLParser):
             self.wrappers.update(around)
             self.has_article |= tag == "article"
 
+    def last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of the tags; -1 without one."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
+    def end_elements(self, first: int) -> None:
+        """End the open elements from a place on."""
+        _, self.left_out, self.region, self.named, self.in_link = self.open[first]
+        while len(self.open) > first:
+            tag = self.open.pop()[0]
+            self.places[tag].pop()
+            self.articles -= tag in ARTICLES
+            if self.blocks and self.blocks[-1] == len(self.open):
+                self.blocks.pop()
+
+    def end_implied(self, tag: str) -> None:
+        """End the elements that the start of another one ends."""
+        if self.places["head"] and tag not in HEAD_ONLY:
+            self.end_elements(self.places["head"][0])
+        ended, within = IMPLIED_ENDS.get(tag, ((), ()))
+        bound = self.last(within)
+        found = [self.places[t][-1] for t in ended if self.places[t] and self.places[t][-1] > bound]
+        if found:
+            self.end_elements(min(found))
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
+        self.end_implied(tag)
         if tag in VOID:
             return
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
         self.open.append((tag, self.left_out, self.region, self.named, self.in_link))
         if tag == "a":
             self.n_links += 1
@@ -149,17 +198,14 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if depth is None:
-            return
+        place = self.last([tag])
         # A stray end tag of text markup does not close the blocks around it.
-        if tag in INLINE and any(t not in INLINE for t, *_ in self.open[depth:]):
-            return
-        self.articles -= sum(t in ARTICLES for t, *_ in self.open[depth:])
-        _, self.left_out, self.region, self.named, self.in_link = self.open[depth]
-        del self.open[depth:]
+        if place >= 0 and not (tag in INLINE and self.blocks and self.blocks[-1] > place):
+            self.end_elements(place)
 
     def handle_data(self, data):
+        if self.places["head"] and self.open[-1][0] == "head" and not data.isspace():
+            self.end_elements(self.places["head"][0])
         if not self.left_out:
             self.text.append((self.named, self.in_link, data))
 
@@ -168,15 +214,26 @@ class PageLines(HTMLParser):
         self.end_line()
         kept = [True]  # an element is left out with all that it holds
         kept += [False] * (len(self.names) - 1)
+        held = [0] * len(self.names)
+        for *_, pieces in self.raw:
+            for named, _, piece in pieces:
+                held[named] += len(piece)
+        total = sum(size for size, (_, name) in zip(held, self.names, strict=True) if name in (None, "form"))
+        for i in range(len(self.names) - 1, 0, -1):
+            around, name = self.names[i]
+            held[around] += held[i] if name == "form" else 0
+            if name == "form" and 2 * held[i] > total and not self.marked:
+                self.wrappers.add(i)
         for i, (around, _) in enumerate(self.names[1:], 1):
             kept[i] = kept[around] and i in self.wrappers
         tags = 0
-        for region, more, pieces in self.raw:
+        for region, more, kind, pieces in self.raw:
             tags += more
             shown = [(link, piece) for named, link, piece in pieces if kept[named]]
             text = " ".join("".join(piece for _, piece in shown).split())
             if text:
                 self.lines.append((region, tags, text))
+                self.kinds.append(kind)
                 links = {link for link, piece in shown if any(map(str.isalnum, piece))}
                 self.links.append(0 if 0 in links else len(links))
                 tags = 0
@@ -244,6 +301,11 @@ def main_text(html: str, spread: float = SPREAD) -> str:
     dense = ratios >= typical / 2
     if not page.marked:
         return "\n".join(page.lines[i][2] for i in _article_lines(page, sizes, dense))
+    inside = np.array([kind == "article" for kind in page.kinds])
+    if 4 * sizes[inside].sum() > sizes.sum():
+        before = page.kinds[:int(np.argmax(inside))]
+        headline = len(before) - 1 - before[::-1].index("h1") if "h1" in before else -1
+        return "\n".join(text for i, (_, _, text) in enumerate(page.lines) if inside[i] or i == headline)
     content = {region for (region, _, _), high in zip(page.lines, dense, strict=True) if high}
     return "\n".join(text for region, _, text in page.lines if region in content)
 

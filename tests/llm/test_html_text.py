@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from tessera.llm.html_text import main_text, page_texts
@@ -55,3 +57,26 @@ def test_short_paragraphs_stay_without_article_element():
     inner = "".join(f"<div>{t}</div>" for t in texts[:5]) + f"<div>{menu}</div>" + "".join(f"<div>{t}</div>" for t in texts[5:])
     assert main_text(f"<body><div>{inner}</div></body>").split("\n") == [
         t.strip() for t in texts[:5] + [f"Topic {i}" for i in range(9)] + texts[5:]]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>x</title><body>{}", "<head><meta charset=utf-8><title>x</title>{}", '<p class="ad">Buy<p>{}', '<p class="ad">Buy<div>{}</div>',
+    '<ul><li class="ad">Buy<li>{}</ul>', '<table><tr><td class="ad">Buy<td>{}</table>', "<form action=/><nav><a href=/>Home</a></nav><div>{}</div><input></form>",
+    "<form><main>{}</main></form>", "<form><input>Search</form><div>{}</div>",
+    '<article>{}</article><div><p>About the author, who has written so many books that this box is as long as the article.</div>',
+])
+def test_pages_without_all_tags_keep_their_article(page):
+    text = "The text of the article, which is long enough to be one."
+    assert main_text(page.format(text)) == text
+
+
+def test_headline_before_the_article():
+    page = "<body><h1>Site</h1><div><h1>Headline</h1><p>By someone</p></div><article><p>The text of the article.</p></article><h1>More</h1>"
+    assert main_text(page) == "Headline\nThe text of the article."
+
+
+@pytest.mark.parametrize("stray", ["</i>", "<i><div></i>", "<div>", "<p><div>", "<li>", "</p>", "<td><table>"])
+def test_time_grows_with_the_page_only(stray):
+    start = time.process_time()
+    main_text("<i><div>" + stray * 40_000 + "<p>End</p>")
+    assert time.process_time() - start < 2
