@@ -35,6 +35,13 @@ from tessera.llm.words import Words
 
 WINDOW = 35
 CHUNK_BYTES = 2_000_000
+#: Bytes of text whose windows are counted in one group.
+RANGE_BYTES = 16_000_000
+
+
+def ranges_for(text_bytes: int, parallelism: int) -> int:
+    """The number of hash ranges for a corpus: groups stay of one size, however much text there is."""
+    return max(parallelism, -(-text_bytes // RANGE_BYTES))
 
 
 def _range_edges(sorted_hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -73,12 +80,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     uncut text is unchanged. A NULL text stays NULL and has no words. Repeated
     rows count as separate documents, other columns may hold or be called anything.
 
-    ``hash_ranges`` is the number of groups in which windows are counted (default:
-    eight per shuffle partition). A group takes about 50 bytes of a task's memory
-    for each of its windows.
+    ``hash_ranges`` is the number of groups in which windows are counted (default: one
+    for RANGE_BYTES of text). A group takes about 50 bytes of a task's memory for each
+    of its windows. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    ranges = hash_ranges or 8 * default_parallelism(spark)
     chunked = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("rows", T.ArrayType(docs.schema))])
 
     def into_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +144,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     staged = f"{run_dir(spark, 'passages')}/chunks"
     docs.mapInArrow(into_chunks, chunked).write.option("compression", "zstd").parquet(staged)
     chunks = spark.read.schema(chunked).parquet(staged)
+    ranges = hash_ranges or ranges_for(chunks.count() * chunk_bytes, default_parallelism(spark))
     hashes = chunks.select("chunk", F.col("rows")[text].alias("texts")).mapInArrow(
         hash_windows, "hash_range int, chunk long, hashes binary")
     marks = hashes.groupBy("hash_range").applyInArrow(count, "chunk long, hash_range int, marks binary")

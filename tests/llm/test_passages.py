@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tessera.llm.passages import drop_repeated_passages, remove_repeated_passages
+from tessera.llm.passages import RANGE_BYTES, drop_repeated_passages, ranges_for, remove_repeated_passages
 
 from .conftest import prose
 
@@ -49,3 +49,10 @@ def test_columns_stay(odd_documents):
     result = drop_repeated_passages(odd_documents)
     assert result.schema == odd_documents.schema
     assert {r["doc_id"]: r["n_chars"] for r in result.where("doc_id IN (2, 6)").collect()} == {2: 0, 6: 3}
+
+
+def test_groups_do_not_grow_with_the_corpus():
+    sizes = [10 ** 6, 10 ** 9, 10 ** 12, 10 ** 14]
+    ranges = [ranges_for(size, 200) for size in sizes]
+    assert ranges[0] == 200 and ranges == sorted(set(ranges))
+    assert all(size / n <= RANGE_BYTES for size, n in zip(sizes, ranges, strict=True))
