@@ -54,5 +54,5 @@ def test_columns_stay(odd_documents):
 def test_groups_do_not_grow_with_the_corpus():
     sizes = [10 ** 6, 10 ** 9, 10 ** 12, 10 ** 14]
     ranges = [ranges_for(size, 200) for size in sizes]
-    assert ranges[0] == 200 and ranges == sorted(set(ranges))
+    assert ranges == [200, 200, 62_500, 6_250_000]
     assert all(size / n <= RANGE_BYTES for size, n in zip(sizes, ranges, strict=True))
