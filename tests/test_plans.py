@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tessera.plans import articles, schedule, search, transactions
 
 from .conftest import data_dir
@@ -35,6 +37,18 @@ def test_transaction_flags_broadcast_customers_without_python(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and no_python(plan)
 
 
-def test_search_broadcasts_the_request_batch(spark):
-    plan = plan_of(search.article_search(spark, data_dir("sf0.001")))
-    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan and no_python(plan)
+def test_patterns_need_no_nested_loop(spark):
+    articles_ = spark.createDataFrame([("Deep Learning", "A", 2020), ("Learning", None, 2021), (None, "Nil", 2020)], "title string, author string, year int")
+    full = articles_.select(*(F.col(c) if c in articles_.columns else F.lit(None).cast("double" if c.endswith("value") else "string").alias(c)
+                              for c in articles.ENRICHED_COLUMNS))
+    rows = [(1, "%DEEP%learn%", None, None), (2, "%learning", None, None), (3, "%", "%zzz%", None), (4, "%ar_ing", None, "2021"), (5, None, None, None), (6, "%a_n%", None, None)]
+    asked = spark.createDataFrame(rows, "request_id int, title string, author string, year string")
+    requests = asked.select("*", *(F.lit(None).cast("string").alias(c) for c in search.REQUEST_PARAMS if c not in asked.columns))
+    prepared = search.prepare_requests(requests)
+    with_sequences = {r["request_id"]: r["_sequences"] for r in prepared.collect()}
+    assert with_sequences[3] == ["author=zzz"] and with_sequences[4] == ["title=ing"] and not with_sequences[5] and not with_sequences[6]
+    got = sorted((r["request_id"], r["title"] or "") for r in search.answer_requests(requests, full).collect())
+    assert got == [(1, "Deep Learning"), (2, "Deep Learning"), (2, "Learning"), (4, "Learning"), (5, ""), (5, "Deep Learning"), (5, "Learning"),
+                   (6, "Deep Learning"), (6, "Learning")]
+    plan = plan_of(search.rarest_sequences(prepared, search.prepare_articles(full)))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
