@@ -10,10 +10,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.context import read_table
 from tessera.operators.joins import SALTS, any_key_join
 from tessera.operators.rows import row_apply
 from tessera.plans import article_reports, articles, ingest, schedule, search, transactions
-from tessera.sinks.stored import appended_rows, current_output
+from tessera.sinks.stored import appended_rows, current_output, replace_output
 from tessera.sources.bibtex import parse_bibtex
 from tessera.sources.feeds import is_json_object
 
@@ -40,6 +41,17 @@ def test_refresh_returns_what_changed(spark, tmp_path):
     assert articles.refresh_articles(current, target).count() == 0
 
 
+def test_an_empty_version_replaces_the_old_one(spark, tmp_path):
+    target = str(tmp_path / "table")
+    replace_output(spark.range(3), target)
+    replace_output(spark.range(0), target)
+    # A version that was never finished doesn't count.
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/version={2 ** 62}")
+    assert current_output(spark, target).count() == 0
+    with pytest.raises(FileNotFoundError):
+        current_output(spark, str(tmp_path / "missing"))
+
+
 def test_uploads_are_appended(spark, tmp_path):
     target = str(tmp_path / "uploads")
     first = ingest.ingest_uploads(spark, data_dir("sf0.001"), target).count()
@@ -168,3 +180,23 @@ def test_catalog_table_modes(spark):
     assert spark.table(name).count() == 6
     load_catalog_table(spark.range(2), name, "replace")
     assert spark.table(name).count() == 2
+
+
+def test_searches_are_logged_once(spark, tmp_path):
+    target = str(tmp_path / "log")
+    first = search.search_log(spark, data_dir("sf0.001"), target).select("metadata_id", "request_id").collect()
+    again = search.search_log(spark, data_dir("sf0.001"), target)
+    # Only requests without an id of their own are accepted a second time, under new ids.
+    named = read_table(spark, data_dir("sf0.001"), "search_requests").where("trim(metadata_id) <> ''").select("request_id")
+    assert 0 < again.count() < len(first)
+    assert again.join(named, "request_id", "left_semi").count() == 0
+    assert appended_rows(spark, target).groupBy("metadata_id").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize(("message", "want"), [
+    ('{"x": {"id": 5}, "id": "007"}', "007"), ('{"id": "007", "x": {"id": 7}}', "007"), ('{"x": {"id": 5}, "id": 7.50}', "7.50"),
+    ('{"x": [{"id": 5}]}', None), ('{"id": {"id": 5}}', None), ('{"id": 1e3}', "1e3"), ('{"id": "a{b"}', "a{b"), ('{"id": true}', None),
+])
+def test_only_own_members_count(spark, message, want):
+    row = transactions.decode_messages(spark.createDataFrame([(0, 0, message)], "kafka_partition int, msg_offset long, value string")).first()
+    assert row["transaction_id"] == want
