@@ -38,8 +38,13 @@ def bib_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entries_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed entries as one table over the union of all field names."""
-    return fields_to_columns(bibtex_scan(spark, tables_dir).where(F.col("error").isNull()))
+    """Parsed entries as one table over the union of all field names.
+
+    The entries are staged, since they are read twice: for the names, then for the rows.
+    """
+    folder = run_dir(spark, "parsed_entries")
+    bibtex_scan(spark, tables_dir).where(F.col("error").isNull()).write.parquet(folder)
+    return fields_to_columns(spark.read.parquet(folder))
 
 
 def entries_as_rows(entries: DataFrame, publisher: F.Column) -> DataFrame:
