@@ -98,3 +98,21 @@ NOTICES: dict[str, tuple[str, ...]] = {
         """This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}. If a copy of the MPL was not
         distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
 }
+
+# Names that stand for a licence on their own.
+SHORT_FORMS: dict[str, tuple[str, ...]] = {
+    "AGPL-3.0": ("AGPLv3", "GNU AGPL v3", "GNU AGPL version 3"),
+    "Apache-2.0": ("Apache License 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "GPL-2.0": ("GPLv2", "GNU GPL v2", "GNU GPL version 2"),
+    "GPL-3.0": ("GPLv3", "GNU GPL v3", "GNU GPL version 3"),
+    "LGPL-2.1": ("LGPLv2.1", "GNU LGPL v2.1", "GNU LGPL version 2.1"),
+    "LGPL-3.0": ("LGPLv3", "GNU LGPL v3", "GNU LGPL version 3"),
+}
+# Every word of a short form and of an identifier tag must be there.
+NOTICES = {name: (*texts, f"{{SPDX-License-Identifier: {name}}}", *(f"{{{form}}}" for form in SHORT_FORMS.get(name, ())))
+           for name, texts in NOTICES.items()}

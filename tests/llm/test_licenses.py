@@ -71,9 +71,21 @@ def test_full_texts_and_headers():
             assert (name, share) == (license_id, 1), text
             assert start == len(prose(1, 20)) + 2
     # As found in a source file: another holder, marks of a comment, an older address.
-    bsd = license_texts.NOTICES["BSD-3-Clause"][-1].replace("{", "").replace("}", "").replace("the copyright holder nor", "Tern Ltd nor")
+    bsd = max(license_texts.NOTICES["BSD-3-Clause"], key=len).replace("{", "").replace("}", "").replace("the copyright holder nor", "Tern Ltd nor")
     assert [m[0] for m in finder.find("# " + bsd.replace("\n", "\n# "))] == ["BSD-3-Clause"]
     gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
            "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
            "later version.")
     assert [m[0] for m in finder.find(gpl)] == ["GPL-2.0"]
+
+
+@pytest.mark.parametrize(("text", "license_id"), [
+    ("SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: MIT-0", "MIT-0"), ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+    ("SPDX-License-Identifier: LGPL-3.0-only", "LGPL-3.0"), ("BSD 3-Clause License", "BSD-3-Clause"), ("GPLv3", "GPL-3.0"), ("GNU GPL v3", "GPL-3.0"),
+    ("GNU GPL v2", "GPL-2.0"), ("Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", None), ("SPDX-License-Identifier: Unlicense", None),
+    ("the GNU project and its GPL", None),
+])
+def test_short_forms(text, license_id):
+    found = NoticeFinder(NOTICES, COVERAGE).find(f"{prose(1, 30)}. {text}. {prose(2, 30)}")
+    assert [m[0] for m in found] == ([license_id] if license_id else [])
