@@ -15,7 +15,7 @@ from tessera.context import run_dir
 from tessera.functions import strip_whitespace
 from tessera.plans.transactions import decode_messages, message_day, message_time, user_key
 from tessera.sinks.keyed import keep_best, read_keyed
-from tessera.streaming.transactions import file_message_stream
+from tessera.streaming.transactions import table_message_stream
 
 LEDGER_SCHEMA = ("transaction_id string, user_id string, agence string, operation_value int, operation_type string, date string, "
                  "account_balance int, day date, kafka_partition int, msg_offset bigint, kafka_ts timestamp_ntz")
@@ -83,7 +83,7 @@ def read_balances(spark: SparkSession, balances: str) -> DataFrame:
 def transaction_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ledger stream over the stored topic and return the ledger."""
     out = run_dir(spark, "transaction_ledger")
-    stream = file_message_stream(spark, tables_dir, "transactions.parquet", spread_to=spark.sparkContext.defaultParallelism)
+    stream = table_message_stream(spark, tables_dir)
     # All messages come in one batch, so there is nothing to look up; a file for each day is enough.
     start_ledger_stream(stream, f"{out}/ledger", f"{out}/quarantine", f"{out}/checkpoint", buckets=1).awaitTermination()
     return read_ledger(spark, f"{out}/ledger")
@@ -92,6 +92,6 @@ def transaction_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the balance stream over the stored topic and return the balances."""
     out = run_dir(spark, "account_balances")
-    stream = file_message_stream(spark, tables_dir, "transactions.parquet", spread_to=spark.sparkContext.defaultParallelism)
+    stream = table_message_stream(spark, tables_dir)
     start_balance_stream(stream, f"{out}/balances", f"{out}/checkpoint").awaitTermination()
     return read_balances(spark, f"{out}/balances")
