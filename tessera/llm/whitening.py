@@ -150,7 +150,11 @@ class Whitening:
         return (steps * self.count - self.sums) / self.count
 
     def whiten(self, steps: np.ndarray) -> np.ndarray:
-        return self.centred(steps) @ self.components / np.sqrt(self.variances)
+        """The projected vectors. Summed one dimension at a time, since a matrix product may round equal rows differently."""
+        total = np.zeros((len(self.variances), len(steps)))
+        for entries, weights in zip(np.ascontiguousarray(self.centred(steps).T), self.components):
+            total += weights[:, None] * entries
+        return total.T / np.sqrt(self.variances)
 
     def deviations(self, steps: np.ndarray) -> list[int | None]:
         """The sum of squares of ``count`` times the distance from the mean; None beyond 64 bits."""
