@@ -87,6 +87,18 @@ def test_hot_key_spreads(spark):
     assert SALTS >= tasks > 1
 
 
+def test_rows_without_a_key_are_not_moved(spark):
+    """Rows that can't pair stay in the partition they came in, also when the join is shuffled."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left = spark.range(0, 400, 1, 4).select("id", F.when(F.col("id") % 2 == 0, "k").alias("key"))
+    right = spark.createDataFrame([("k", "t")], "name string, title string")
+    joined = any_key_join(left, right, [(F.col("key"), ["name"], "name")]).select("*", F.spark_partition_id().alias("p"))
+    alone = [(r.p, r.id // 100) for r in joined.where("match_kind = 'none'").collect()]
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(alone) == 200 and len(set(alone)) == len({p for p, _ in alone}) == 4
+    assert joined.where("j_title = 't'").count() == 200
+
+
 @pytest.mark.parametrize("body, valid", [('{"a": 1}', True), (' {"a": 1}\n', True), ('{"a": 1} more', False), ('{"a": 1} {"b": 2}', False),
                                          ('{"a": 1}, {"b": 2}', False), ("{'a': 1}", False), ("[1]", False), ("", False), (None, False)])
 def test_only_single_json_objects_are_read(spark, body, valid):
